@@ -11,6 +11,7 @@ run repeats exactly.
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Callable
 
@@ -23,10 +24,20 @@ from pyspark.sql import functions as F
 Params = dict[str, np.ndarray]
 
 
-def spread(df: DataFrame, id_col: str, partitions: int | None = None) -> DataFrame:
-    """Hash-partition by id, sort within partitions, and cache: a fixed, repeatable layout."""
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n, F.xxhash64(F.col(id_col))).sortWithinPartitions(id_col).persist()
+ROWS_PER_PARTITION = 16_384
+
+
+def spread(df: DataFrame, id_col: str, partitions: int | None = None,
+           rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Hash-partition by id, sort within partitions, and cache: a fixed, repeatable layout.
+
+    Partitions hold about ``rows_per_partition`` rows, so each local pass
+    takes many mini-batch steps before averaging; a small table trains in one
+    task exactly like sequential mini-batch training.
+    """
+    if partitions is None:
+        partitions = max(1, math.ceil(df.count() / rows_per_partition))
+    return df.repartition(partitions, F.xxhash64(F.col(id_col))).sortWithinPartitions(id_col).persist()
 
 
 def _add(a: tuple[float, Params], b: tuple[float, Params]) -> tuple[float, Params]:
