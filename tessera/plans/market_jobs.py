@@ -395,3 +395,22 @@ ok AS (
 SELECT response_id, ticker, CAST(to_timestamp(ts[i]) AT TIME ZONE 'UTC' AS DATE) AS date, cl[i] AS close
 FROM ok, range(1, len(ts) + 1) AS r(i)
 """
+
+
+def quote_stream_report(spark: SparkSession, root: str) -> DataFrame:
+    """Bars appended by the streaming refresh after it has consumed every landed quote file.
+
+    Runs the stream to completion (available-now trigger) with its sink and
+    checkpoint in fresh folders below the session's checkpoint root.
+    """
+    from tessera.session import scratch_path
+    from tessera.streaming import quotes as qs
+    schema = _t(spark, root, "quotes").schema
+    work = scratch_path(spark, "quote-stream")
+    stored = _t(spark, root, "stock_bars")
+    q = qs.start_quote_stream(spark, f"{root.rstrip('/')}/quotes.parque[t]", schema, _t(spark, root, "company_list"),
+                              _t(spark, root, "stock"), stored, f"{work}/bars", f"{work}/checkpoint",
+                              trigger={"availableNow": True}, base_path=root)
+    q.awaitTermination()
+    bar_schema = stored.select(*market.STORED_BAR_COLUMNS).schema
+    return qs.read_appended(spark, f"{work}/bars", bar_schema)

@@ -155,3 +155,7 @@ def test_asof_price_same_day_and_earlier_day(spark):
     ], "key bigint, stock_id bigint, t timestamp_ntz")
     got = {r.key: r.price for r in market.asof_price(req, bars).collect()}
     assert got == {1: None, 2: Decimal("11"), 3: Decimal("12"), 4: Decimal("12"), 5: Decimal("13")}
+
+
+def test_quote_stream_job_matches_refresh_sql(spark, sf001):
+    assert_same(mj.quote_stream_report(spark, sf001), sf001, mj.QUOTE_REFRESH_SQL)
