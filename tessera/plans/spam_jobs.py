@@ -214,10 +214,18 @@ def bernoulli_nb_predict_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fit(c: Corpus, x: DataFrame, train_ids: DataFrame, grid: DataFrame) -> DataFrame:
+    """Weights (corpus, repr, l2, term_id, weight) of every grid model after the fixed steps."""
     keys = ["corpus", "repr"]
+    spark = c.meta.sparkSession
     xt = x.join(train_ids, ["corpus", "email_id"], "left_semi")
     yt = c.labels().join(train_ids, ["corpus", "email_id"], "left_semi")
-    return linear.logistic_fit(xt, yt, grid, c.terms(), keys)
+    docs = linear.document_rows(xt, yt, keys)
+    models = [tuple(r) for r in grid.select("corpus", "repr", "l2").collect()]
+    sizes = {r.corpus: r.v for r in c.vocab.groupBy("corpus").agg(F.max("term_id").alias("v")).collect()}
+    width = {(m[0], m[1]): sizes.get(m[0], 0) for m in models}
+    fitted = linear.logistic_fit_batched(docs, models, width, keys)
+    rows = [(k[0], k[1], float(k[2]), int(t), float(w)) for k, ws in fitted.items() for t, w in enumerate(ws)]
+    return spark.createDataFrame(rows, "corpus string, repr string, l2 double, term_id int, weight double")
 
 
 def _grid(spark, c: Corpus, l2s) -> DataFrame:
