@@ -102,3 +102,27 @@ def test_pnl_identity(spark, sf001):
         (F.abs(F.col("bought") - F.col("sold")) + F.least("bought", "sold")).alias("q")).collect()
     for r in rows:
         assert abs(float(r.lhs) - float(r.rhs)) <= 0.00005 * float(r.q) + 0.01
+
+
+def test_account_summary_and_balance_history(spark):
+    d = dt.datetime
+    trades = _trades(spark, [
+        (1, 1, 7, D("10"), 10, "BUY", d(2024, 1, 5)),    # -100 in January
+        (2, 1, 7, D("12"), 5, "SELL", d(2024, 3, 9)),    # +60 in March; February is quiet
+        (3, 2, 7, D("11"), 2, "SELL", d(2024, 2, 1)),    # user 2 sells short, owns no portfolio
+    ])
+    users = spark.createDataFrame([(1,), (2,)], "user_id bigint")
+    stock = spark.createDataFrame([(7, "ABC")], "stock_id bigint, ticker string")
+    # User 1 owns two portfolios, one with an omitted (null) balance.
+    portfolio = spark.createDataFrame([(1, 1, D("1000.00")), (2, 1, None)],
+                                      "portfolio_id bigint, user_id bigint, balance decimal(15,2)")
+    bars = spark.createDataFrame([(7, d(2024, 3, 10), D("11"))],
+                                 "stock_id bigint, data_time timestamp_ntz, current_price decimal(15,4)")
+    valid = pf.valid_trades(trades, users, stock)
+    summary = {r.user_id: r for r in pf.account_summary(portfolio, valid, bars).collect()}
+    assert summary[1].opening == D("1000.00") and summary[1].balance == D("960.00")
+    assert summary[1].realized == D("10.00") and summary[1].unrealized == D("5.00")
+    assert summary[2].opening == D("0.00") and summary[2].balance == D("22.00")
+    assert summary[2].unrealized == D("0.00")
+    hist = sorted((r.user_id, r.month.month, r.balance) for r in pf.balance_over_time(portfolio, valid).collect())
+    assert hist == [(1, 1, D("900.00")), (1, 2, D("900.00")), (1, 3, D("960.00")), (2, 2, D("22.00"))]
