@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tessera.functions import text as tx
 from tessera.operators import bayes
 from tessera.plans import spam_jobs as sj
-from tests import text_reference as ref
+from tests import plain_text_pipeline as ref
 
 
 @pytest.fixture(scope="module", params=["sf001", "odd"])
@@ -30,7 +30,7 @@ def test_clean_text_idempotent(spark, mails):
     assert once.exceptAll(twice).count() == 0
 
 
-def test_tokens_and_lemmas_match_reference(spark, mails):
+def test_tokens_and_lemmas_match_plain_python(spark, mails):
     root, _, rows = mails
     want_tok = {eid: ref.tokens(ref.decode(c)) for eid, _, c in rows}
     want_lem = {eid: ref.cleaned(ref.decode(c)) for eid, _, c in rows}
@@ -62,7 +62,7 @@ def test_vocabulary_first_seen(spark, mails):
     assert got == {k: v for k, v in want.items() if v}
 
 
-def test_counts_match_reference(spark, mails):
+def test_counts_match_plain_python(spark, mails):
     root, docs, _ = mails
     vocab = ref.vocabulary(docs)
     want = {}
@@ -75,7 +75,7 @@ def test_counts_match_reference(spark, mails):
     assert got == want
 
 
-def test_naive_bayes_scores_match_reference(spark, mails):
+def test_naive_bayes_scores_match_plain_python(spark, mails):
     root, docs, _ = mails
     docs = ref.complete(docs)
     want = ref.nb(docs, ref.vocabulary(docs))
@@ -97,7 +97,7 @@ def test_multinomial_likelihoods_sum_to_one(spark, mails):
     assert sums and all(abs(r.s - 1) < 1e-9 for r in sums)
 
 
-def test_logistic_weights_match_reference(spark, mails):
+def test_logistic_weights_match_plain_python(spark, mails):
     root, docs, _ = mails
     docs = ref.complete(docs)
     vocab = ref.vocabulary(docs)
