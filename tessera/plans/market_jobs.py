@@ -129,11 +129,12 @@ def stock_delete_report(spark: SparkSession, root: str) -> DataFrame:
 
 def stock_delete_to(spark: SparkSession, root: str, stock_path: str, requested: DataFrame | None = None
                     ) -> DataFrame:
-    """Delete the requested stocks that nothing refers to and write the stock table to ``stock_path``."""
+    """Delete the requested stocks that nothing refers to and write the remaining stock table to
+    ``stock_path``, a new folder (an existing one is refused, never replaced)."""
     stock = _t(spark, root, "stock")
     req = requested if requested is not None else integrity.duplicated_ticker_ids(stock)
     report, remaining = integrity.restrict_delete(stock, _t(spark, root, "trades"), _t(spark, root, "stock_bars"), req)
-    remaining.write.mode("overwrite").parquet(stock_path)
+    remaining.write.parquet(stock_path)
     return report
 
 

@@ -133,7 +133,8 @@ def write_term_matrices(c: Corpus, out_dir: str, label_name: str = "label") -> l
     """Write ``{corpus}_{bow|ber}_{train|test}`` CSV folders: one column per vocabulary term, then the label.
 
     The label column is renamed ``_label`` when a vocabulary term is itself
-    called ``label``.  Returns the written folder paths.
+    called ``label``.  ``out_dir`` must not hold these folders yet (existing
+    output is refused, never replaced).  Returns the written folder paths.
     """
     written = []
     corpora = [r.corpus for r in c.vocab.select("corpus").distinct().collect()]
@@ -152,7 +153,7 @@ def write_term_matrices(c: Corpus, out_dir: str, label_name: str = "label") -> l
                 out = rows.orderBy("email_id").select(*cols, F.col("label").alias("_lab"))
                 out = out.toDF(*terms, lab)
                 path = os.path.join(out_dir, f"{corpus}_{kind}_{split}")
-                out.write.mode("overwrite").option("header", True).csv(path)
+                out.write.option("header", True).csv(path)
                 written.append(path)
     return written
 

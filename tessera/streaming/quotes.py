@@ -6,8 +6,9 @@ fetch wins) through ``foreachBatch``.
 
 Exactly-once appends without a transactional table format:
 
-* each micro-batch writes its bars to its own folder ``batch=<id>`` with
-  overwrite, so a replayed batch id rewrites the same rows;
+* each micro-batch writes its bars to its own folder ``batch=<id>``; a
+  replayed batch id whose folder is already committed (``_SUCCESS`` present)
+  writes nothing, so nothing is ever deleted or appended twice;
 * the keys it must not repeat are the stored bars plus the output of
   *earlier* batch ids only, so a retried batch never sees its own partial
   output;
@@ -40,6 +41,14 @@ def _appended(spark: SparkSession, sink: str, schema: StructType, below: int) ->
     return done.where(F.col("batch") < below).drop("batch")
 
 
+def _committed(spark: SparkSession, path: str) -> bool:
+    """Whether a folder already holds a committed Spark write (its ``_SUCCESS`` marker)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def start_quote_stream(spark: SparkSession, source: str, schema: StructType, company_list: DataFrame,
                        stock: DataFrame, stored_bars: DataFrame, sink: str, checkpoint: str,
                        trigger: dict | None = None, max_files_per_trigger: int | None = None,
@@ -63,8 +72,10 @@ def start_quote_stream(spark: SparkSession, source: str, schema: StructType, com
         keys = stored_bars.select(*market.STORED_BAR_COLUMNS)
         if prior is not None:
             keys = keys.unionByName(prior)
-        new = market.quote_refresh(batch, watch, ids, keys)
-        new.write.mode("overwrite").parquet(os.path.join(sink, f"batch={batch_id}"))
+        target = os.path.join(sink, f"batch={batch_id}")
+        if _committed(spark, target):
+            return
+        market.quote_refresh(batch, watch, ids, keys).write.mode("append").parquet(target)
 
     writer = quotes.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "30 seconds"}))
