@@ -159,3 +159,27 @@ def test_asof_price_same_day_and_earlier_day(spark):
 
 def test_quote_stream_job_matches_refresh_sql(spark, sf001):
     assert_same(mj.quote_stream_report(spark, sf001), sf001, mj.QUOTE_REFRESH_SQL)
+
+
+def test_accepted_orders_become_trades_with_next_ids(spark, sf001):
+    placed = mj.order_placement_report(spark, sf001)
+    trades = spark.read.parquet(os.path.join(sf001, "trades.parquet"))
+    top = trades.agg({"transaction_id": "max"}).first()[0]
+    new = mj.accepted_orders_as_trades(placed, trades)
+    assert new.columns == trades.columns
+    rows = new.collect()
+    acc = sorted((r.transaction_time, r.order_id) for r in placed.where("status = 'accepted'").collect())
+    assert sorted(r.transaction_id for r in rows) == list(range(top + 1, top + 1 + len(acc)))
+    by_id = sorted(rows, key=lambda r: r.transaction_id)
+    assert [(r.transaction_time,) for r in by_id] == [(t,) for t, _ in acc]
+
+
+def test_stock_delete_writes_remaining_table(spark, sf001, tmp_path):
+    out = str(tmp_path / "stock")
+    report = {r.stock_id: r for r in mj.stock_delete_to(spark, sf001, out).collect()}
+    stock = spark.read.parquet(os.path.join(sf001, "stock.parquet"))
+    left = {r.stock_id for r in spark.read.parquet(out).collect()}
+    deleted = {k for k, r in report.items() if r.deleted}
+    assert left == {r.stock_id for r in stock.collect()} - deleted
+    with pytest.raises(Exception):
+        mj.stock_delete_to(spark, sf001, out)  # an existing table is never replaced
