@@ -85,11 +85,26 @@ def _valid_f1(data: FeatureDatasets, name: str, family: str, params: dict) -> fl
     return 0.0 if row is None or row.f1_weighted is None else float(row.f1_weighted)
 
 
+def _effective(p: dict) -> tuple:
+    """Grid point as fitted: depths above the cap (and none) become the cap, so such
+    points share one fit."""
+    return tuple(sorted((k, trees.depth(v) if k == "max_depth" else v) for k, v in p.items()))
+
+
 def grid_scores(data: FeatureDatasets, family: str, grid: list[dict]) -> list[tuple[str, int, dict, float]]:
-    """(dataset, config_id, params, weighted F1 on valid) for every dataset with train lines."""
-    jobs = [(n, i, p) for n in data.names if data.has_train(n) for i, p in enumerate(grid, 1)]
+    """(dataset, config_id, params, weighted F1 on valid) for every dataset with train lines.
+
+    Grid points that fit the same model (e.g. depth none and depth 50, both
+    capped at 30) are fitted once per dataset.
+    """
+    names = [n for n in data.names if data.has_train(n)]
+    distinct: dict[tuple, dict] = {}
+    for p in grid:
+        distinct.setdefault(_effective(p), p)
+    jobs = [(n, key, p) for n in names for key, p in distinct.items()]
     scores = trees.parallel([lambda j=j: _valid_f1(data, j[0], family, j[2]) for j in jobs])
-    return [(n, i, p, s) for (n, i, p), s in zip(jobs, scores)]
+    by_job = {(n, key): sc for (n, key, _), sc in zip(jobs, scores)}
+    return [(n, i, p, by_job[(n, _effective(p))]) for n in names for i, p in enumerate(grid, 1)]
 
 
 def choose(scores: list[tuple[str, int, dict, float]]) -> dict[str, tuple[int, dict]]:
