@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,10 +35,12 @@ class Corpus:
         docs = mail.email_scan(read_table(spark, root, "emails"))
         if complete_only:
             docs = docs.join(mail.complete_corpora(docs), "corpus", "left_semi")
-        self.docs = tf.with_terms(docs)
+        # Decoding, cleaning and the vocabulary feed many later actions: keep them
+        # (memory, spilling to disk) instead of recomputing per action.
+        self.docs = tf.with_terms(docs).persist(StorageLevel.MEMORY_AND_DISK)
         self.meta = self.docs.select("email_id", "corpus", "split", "label")
-        self.vocab = tf.vocabulary(self.docs)
-        self.counts = tf.term_counts(self.docs, self.vocab)
+        self.vocab = tf.vocabulary(self.docs).persist(StorageLevel.MEMORY_AND_DISK)
+        self.counts = tf.term_counts(self.docs, self.vocab).persist(StorageLevel.MEMORY_AND_DISK)
 
     def design(self, reprs=REPRS) -> DataFrame:
         """Sparse features keyed (corpus, repr, email_id, term_id, x), bias included."""
