@@ -327,3 +327,25 @@ def spam_experiment_to(spark: SparkSession, root: str, out_dir: str) -> DataFram
     c = Corpus(spark, root)
     write_term_matrices(c, out_dir)
     return spam_experiment_table(c)
+
+
+_MAIL_PARTS = """
+p AS (
+  SELECT email_id, regexp_extract(s[1], '^(.*)_[^_]*$', 1) AS corpus, s[len(s) - 2] AS split,
+         CASE s[len(s) - 1] WHEN 'ham' THEN 0 WHEN 'spam' THEN 1 END AS label
+  FROM (SELECT email_id, string_split(path, '/') AS s FROM emails)
+),
+m AS (SELECT * FROM p WHERE label IS NOT NULL)
+"""
+
+CLASS_PRIORS_SQL = "WITH " + _MAIL_PARTS + """
+SELECT corpus, CAST(label AS INTEGER) AS label,
+       count(*) / (SELECT count(*) FROM m t WHERE t.corpus = m.corpus AND t.split = 'train') AS prior
+FROM m WHERE split = 'train' GROUP BY corpus, label
+"""
+
+MAIL_CORPUS_SCAN_SQL = "WITH " + _MAIL_PARTS + """,
+ok AS (SELECT corpus FROM m WHERE split IN ('train', 'test') GROUP BY corpus HAVING count(DISTINCT split) = 2)
+SELECT corpus, split, count(*) AS docs, CAST(sum(label) AS BIGINT) AS spam
+FROM m WHERE corpus IN (SELECT corpus FROM ok) AND split IN ('train', 'test') GROUP BY corpus, split
+"""

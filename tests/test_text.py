@@ -130,3 +130,11 @@ def test_golden_bayes_values(spark):
     r = bayes.bernoulli_predict(test, counts, bayes.bernoulli_fit(meta, vocab, counts),
                                 bayes.class_priors(meta)).collect()[0]
     assert abs(r.score0 - -4.869136) < 1e-6 and abs(r.score1 - -4.799914) < 1e-6 and r.prediction == 1
+
+
+@pytest.mark.parametrize("job,sql", [(sj.class_priors_report, sj.CLASS_PRIORS_SQL),
+                                     (sj.mail_corpus_scan_report, sj.MAIL_CORPUS_SCAN_SQL)])
+def test_path_only_queries_match_sql(spark, mails, job, sql):
+    from tests.oracle import assert_same
+    root, _, _ = mails
+    assert_same(job(spark, root), root, sql)
