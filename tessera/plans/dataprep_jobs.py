@@ -157,3 +157,28 @@ SELECT image_id, CASE WHEN row_number() OVER (ORDER BY image_id) <= (6 * count(*
                       THEN 'train' ELSE 'test' END AS split
 FROM images WHERE dataset = '{GREY}'
 """
+
+_VALID_IMAGES = """
+v AS (SELECT image_id, dataset, split, label, height, width, channels, hex(pixels) AS hx,
+             octet_length(pixels) AS n
+      FROM images WHERE label IS NOT NULL AND octet_length(pixels) = height * width * channels)
+"""
+
+IMAGE_TABLE_SCAN_SQL = "WITH " + _VALID_IMAGES + """
+SELECT image_id, dataset, split, label, height, width, channels,
+       list_transform(range(n), lambda i: CAST(('0x' || substr(hx, 2 * i + 1, 2)) AS INTEGER)) AS pixels
+FROM v
+"""
+
+PIXEL_RESCALE_SQL = "WITH " + _VALID_IMAGES + f"""
+SELECT image_id, label,
+       list_transform(range(n), lambda i: CAST(('0x' || substr(hx, 2 * i + 1, 2)) AS INTEGER) / 255.0) AS features
+FROM v WHERE dataset = '{GREY}'
+"""
+
+IMAGE_FLATTEN_SQL = "WITH " + _VALID_IMAGES + f"""
+SELECT image_id, label,
+       list_transform(range(n), lambda k: CAST(('0x' || substr(hx,
+           2 * ((k % (height * width)) * channels + k // (height * width)) + 1, 2)) AS INTEGER)) AS pixels
+FROM v WHERE dataset = '{COLOUR}'
+"""

@@ -15,6 +15,9 @@ ORACLES = [
     (dj.union_splits_report, dj.UNION_SPLITS_SQL),
     (dj.gamma_scale_report, dj.GAMMA_SCALE_SQL),
     (dj.positional_split_report, dj.POSITIONAL_SPLIT_SQL),
+    (dj.image_table_scan_report, dj.IMAGE_TABLE_SCAN_SQL),
+    (dj.pixel_rescale_report, dj.PIXEL_RESCALE_SQL),
+    (dj.image_flatten_report, dj.IMAGE_FLATTEN_SQL),
 ]
 
 
