@@ -415,3 +415,28 @@ def quote_stream_report(spark: SparkSession, root: str) -> DataFrame:
     q.awaitTermination()
     bar_schema = stored.select(*market.STORED_BAR_COLUMNS).schema
     return qs.read_appended(spark, f"{work}/bars", bar_schema)
+
+
+#: Declared relationships of the market tables: (child table, column, parent table, parent column).
+RELATIONSHIPS = (("portfolio", "user_id", "users", "user_id"), ("trades", "user_id", "users", "user_id"),
+                 ("trades", "stock_id", "stock", "stock_id"), ("stock_bars", "stock_id", "stock", "stock_id"))
+
+
+def foreign_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per declared relationship: child rows and orphans (rows whose parent is missing)."""
+    parts = []
+    for child, col, parent, pcol in RELATIONSHIPS:
+        keys = _t(spark, root, parent).select(F.col(pcol).alias(col)).distinct().withColumn("_p", F.lit(True))
+        checked = _t(spark, root, child).select(col).join(keys, col, "left")
+        parts.append(checked.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_p").isNull()).alias("orphans"))
+                     .select(F.lit(f"{child}.{col}->{parent}.{pcol}").alias("relationship"), "rows", "orphans"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+FOREIGN_KEY_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}.{k}->{p}.{pk}' AS relationship, (SELECT count(*) FROM {c}) AS rows, "
+    f"(SELECT count(*) FROM {c} WHERE {k} IS NULL OR {k} NOT IN (SELECT {pk} FROM {p} WHERE {pk} IS NOT NULL)) AS orphans"
+    for c, k, p, pk in RELATIONSHIPS)

@@ -27,6 +27,7 @@ ORACLES = [
     (mj.company_profile_report, mj.COMPANY_PROFILE_SQL),
     (mj.chart_close_series_report, mj.CHART_CLOSE_SERIES_SQL),
     (mj.daily_close_history_report, mj.DAILY_CLOSE_HISTORY_SQL),
+    (mj.foreign_key_report, mj.FOREIGN_KEY_REPORT_SQL),
 ]
 
 
