@@ -440,3 +440,33 @@ FOREIGN_KEY_REPORT_SQL = " UNION ALL ".join(
     f"SELECT '{c}.{k}->{p}.{pk}' AS relationship, (SELECT count(*) FROM {c}) AS rows, "
     f"(SELECT count(*) FROM {c} WHERE {k} IS NULL OR {k} NOT IN (SELECT {pk} FROM {p} WHERE {pk} IS NOT NULL)) AS orphans"
     for c, k, p, pk in RELATIONSHIPS)
+
+
+def blank_username_ids(users: DataFrame) -> DataFrame:
+    """Users whose name is empty once trimmed of Unicode white space."""
+    from tessera.functions.columns import utrim
+    return users.where(utrim(F.coalesce(F.col("username"), F.lit(""))) == "").select("user_id")
+
+
+def cascade_delete_report(spark: SparkSession, root: str) -> DataFrame:
+    """Deleting users with a blank name, cascaded to their portfolios and transactions:
+    per table the rows before and the rows removed.  (``integrity.cascade_delete``
+    returns the remaining tables themselves.)"""
+    users = _t(spark, root, "users")
+    gone = blank_username_ids(users).distinct().withColumn("_gone", F.lit(True))
+    parts = []
+    for name in ("users", "portfolio", "trades"):
+        t = _t(spark, root, name).select("user_id").join(gone, "user_id", "left")
+        parts.append(t.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_gone").isNotNull()).alias("removed"))
+                     .select(F.lit(name).alias("table"), "rows", "removed"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+CASCADE_DELETE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS \"table\", (SELECT count(*) FROM {t}) AS rows, "
+    f"(SELECT count(*) FROM {t} WHERE user_id IN (SELECT user_id FROM users WHERE "
+    f"regexp_replace(coalesce(username, ''), '^[\\s\\pZ\\x{{85}}\\x{{0B}}]+|[\\s\\pZ\\x{{85}}\\x{{0B}}]+$', '', 'g') = '')) AS removed"
+    for t in ("users", "portfolio", "trades"))

@@ -28,6 +28,7 @@ ORACLES = [
     (mj.chart_close_series_report, mj.CHART_CLOSE_SERIES_SQL),
     (mj.daily_close_history_report, mj.DAILY_CLOSE_HISTORY_SQL),
     (mj.foreign_key_report, mj.FOREIGN_KEY_REPORT_SQL),
+    (mj.cascade_delete_report, mj.CASCADE_DELETE_SQL),
 ]
 
 
@@ -184,3 +185,14 @@ def test_stock_delete_writes_remaining_table(spark, sf001, tmp_path):
     assert left == {r.stock_id for r in stock.collect()} - deleted
     with pytest.raises(Exception):
         mj.stock_delete_to(spark, sf001, out)  # an existing table is never replaced
+
+
+def test_cascade_delete_leaves_no_orphans(spark, sf001):
+    from tessera.operators import integrity
+    users, portfolio, trades = (spark.read.parquet(os.path.join(sf001, f"{n}.parquet"))
+                                for n in ("users", "portfolio", "trades"))
+    gone = users.limit(20).select("user_id")
+    u, p, t = integrity.cascade_delete(users, portfolio, trades, gone)
+    for table in (u, p, t):
+        assert table.join(gone, "user_id", "left_semi").count() == 0
+    assert u.count() == users.count() - 20
