@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 TERM_BITS = 15
 #: Latent dimensions, and words in a passage of the decomposition.
 RANK, PASSAGE = 40, 32
-MIN_COSINE = 0.6
+MIN_COSINE = 0.78
 #: Shares of an item's words that stand in order in a copy, and in a paraphrase with its answer.
 COPY, PARAPHRASE, ANSWER = 0.8, 0.6, 0.5
 #: Each window length serves the items up to a quarter longer; windows begin at every fourth of it.
