@@ -38,9 +38,12 @@ def decode_utf8_lenient(c: Column | str) -> Column:
     """Decode bytes as UTF-8, dropping every invalid byte sequence.
 
     ``make_valid_utf8`` marks each invalid sequence with U+FFFD, which is then
-    removed.
+    removed.  A U+FFFD that the text itself holds stays: meanwhile the
+    noncharacter U+10FFFE stands for it.
     """
-    return F.regexp_replace(F.make_valid_utf8(col_(c).cast("string")), "�", "")
+    own, stand_in = F.lit("\ufffd"), F.lit("\U0010fffe")
+    marked = F.make_valid_utf8(F.replace(col_(c).cast("string"), own, stand_in))
+    return F.replace(F.replace(marked, own, F.lit("")), stand_in, own)
 
 
 def half_up_mean(amount_units: str, quantity: str, scale: int = 4) -> Column:
@@ -61,8 +64,8 @@ def half_up_mean(amount_units: str, quantity: str, scale: int = 4) -> Column:
 def round_half_up_double(c: Column | str, scale: int) -> Column:
     """Round a double half away from zero through its exact decimal value.
 
-    NaN and null give null.
+    NaN, null and numbers too large for the result give null.
     """
     v = col_(c)
     return F.when(v.isNull() | F.isnan(v), F.lit(None)).otherwise(
-        F.round(v.cast("decimal(38,18)"), scale)).cast(f"decimal(15,{scale})")
+        F.round(v.try_cast("decimal(38,18)"), scale)).try_cast(f"decimal(15,{scale})")

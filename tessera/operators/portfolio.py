@@ -154,7 +154,7 @@ def account_summary(portfolio: DataFrame, valid: DataFrame, bars: DataFrame) ->
         F.coalesce("opening", zero).cast("decimal(25,2)").alias("opening"),
         F.round(F.coalesce("opening", zero) + F.coalesce("net_cash", zero), 2).cast("decimal(25,2)").alias("balance"),
         F.coalesce("realized", zero).cast("decimal(25,2)").alias("realized"),
-        F.col("unrealized").cast("decimal(25,2)").alias("unrealized"))
+        F.coalesce("unrealized", zero).cast("decimal(25,2)").alias("unrealized"))
 
 
 def balance_over_time(portfolio: DataFrame, valid: DataFrame) -> DataFrame:

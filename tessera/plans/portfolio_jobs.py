@@ -41,8 +41,9 @@ def positions_page_report(spark: SparkSession, root: str) -> DataFrame:
 
 def account_summary_report(spark: SparkSession, root: str) -> DataFrame:
     """Opening cash, cash balance, realized and unrealized PnL per user."""
-    return pf.account_summary(read_table(spark, root, "portfolio"), _valid(spark, root),
-                              read_table(spark, root, "stock_bars"))
+    summary = pf.account_summary(read_table(spark, root, "portfolio"), _valid(spark, root),
+                                 read_table(spark, root, "stock_bars"))
+    return summary.join(read_table(spark, root, "users").select("user_id"), "user_id", "left_semi")
 
 
 def balance_history_report(spark: SparkSession, root: str) -> DataFrame:

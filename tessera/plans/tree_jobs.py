@@ -211,7 +211,8 @@ def digit_tree_experiment_report(spark: SparkSession, root: str) -> DataFrame:
             per = []
             for k in (0, 1):
                 m = _digit_fit(family, folds.where(F.col("fold") != k).drop("fold"), p)
-                per.append(accuracy(m.predict(folds.where(F.col("fold") == k).drop("fold"))).first().accuracy)
+                scored = f1_weighted(m.predict(folds.where(F.col("fold") == k).drop("fold"))).first()
+                per.append(scored.f1_weighted if scored else 0.0)
             return sum(per) / len(per)
         m = _digit_fit(family, fit_part, p)
         r = f1_weighted(m.predict(valid)).first()

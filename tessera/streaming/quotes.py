@@ -32,19 +32,21 @@ from tessera.operators import market
 
 def _appended(spark: SparkSession, sink: str, schema: StructType, below: int) -> DataFrame | None:
     """Bars written by batch ids below ``below`` (None when there are none yet)."""
-    if not os.path.isdir(sink) and "://" not in sink:
-        return None
-    try:
-        done = spark.read.schema(schema.add("batch", "long")).parquet(sink)
-    except Exception:
+    if not _exists(spark, sink):
         return None
+    done = spark.read.schema(schema.add("batch", "long")).parquet(sink)
     return done.where(F.col("batch") < below).drop("batch")
 
 
 def _committed(spark: SparkSession, path: str) -> bool:
     """Whether a folder already holds a committed Spark write (its ``_SUCCESS`` marker)."""
+    return _exists(spark, path + "/_SUCCESS")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists in the store that Spark would read it from."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 

@@ -113,3 +113,26 @@ def test_folds_and_batches(spark):
     e0 = {r.image_id: r.batch for r in mb.where("epoch = 0").collect()}
     e1 = {r.image_id: r.batch for r in mb.where("epoch = 1").collect()}
     assert e0 != e1
+
+
+def test_only_one_carriage_return_is_removed(spark):
+    from tessera.sources.features import parse_feature_lines
+    body = ",".join(["1"] * 81)
+    lines = spark.createDataFrame([(1, "f", 1, body + "\r"), (2, "f", 2, body + "\r\r")],
+                                  "line_id long, file string, line_no long, line string")
+    valid, bad = parse_feature_lines(lines)
+    assert [r.line_id for r in valid.collect()] == [1]
+    assert [(r.line_id, r.reason) for r in bad.collect()] == [(2, "non_numeric")]
+
+
+def test_own_replacement_characters_stay(spark):
+    from tessera.functions.columns import decode_utf8_lenient
+    content = "a�b".encode() + b"\xff\xc3" + "é".encode()
+    row = spark.createDataFrame([(bytearray(content),)], "content binary").select(decode_utf8_lenient("content")).first()
+    assert row[0] == "a�bé"
+
+
+def test_oversized_prices_give_null(spark):
+    from tessera.functions.columns import round_half_up_double
+    rows = spark.createDataFrame([(1e12,), (1e30,), (1.00005,)], "p double").select(round_half_up_double("p", 4)).collect()
+    assert [r[0] is None for r in rows] == [True, True, False]
