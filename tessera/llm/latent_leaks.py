@@ -16,18 +16,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TERM_BITS = 15
 #: Latent dimensions, and words in a passage of the decomposition.
-RANK, PASSAGE = 40, 32
+RANK, PASSAGE = 64, 32
 MIN_COSINE = 0.78
 #: Shares of an item's words that stand in order in a copy, and in a paraphrase with its answer.
 COPY, PARAPHRASE, ANSWER = 0.8, 0.6, 0.5
-#: Each window length serves the items up to a quarter longer; windows begin at every fourth of it.
-GROWTH, STRIDES = 1.25, 4
-CHUNK_CHARS = 400_000
+#: Each window length serves the items up to a quarter longer.  Windows consist of blocks of
+#: words and begin at every fourth of their length, or oftener.
+GROWTH, BLOCK, STRIDES = 1.25, 4, 4
+CHUNK_BYTES = 400_000
 #: Benchmark items matched in one pass over the corpus.
 ITEM_BLOCK = 20_000
 
@@ -58,18 +60,17 @@ def terms_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return (hashed * np.uint32(0x9E3779B1) >> np.uint32(32 - TERM_BITS)).astype(np.int64), counts
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[str]]:
-    """Texts in lists of bounded size; a text is never cut."""
-    held, size = [], 0
-    for batch in batches:
-        for text in batch.column(0).to_pylist():
-            held.append(text or "")
-            size += len(held[-1])
-            if size >= CHUNK_CHARS:
-                yield held
-                held, size = [], 0
-    if held:
-        yield held
+def text_chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with bounded text in its first column; a text is never cut."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(0)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    cuts = np.flatnonzero(np.diff(ends // CHUNK_BYTES, prepend=-1)).tolist()
+    for start, end in zip(cuts, [*cuts[1:], len(ends)]):
+        yield batch.slice(start, end - start)
+
+
+def texts_in(batch: pa.RecordBatch) -> list[str]:
+    """Texts of the first column; a null is an empty text."""
+    return [text or "" for text in batch.column(0).to_pylist()]
 
 
 def passage_starts(counts: np.ndarray) -> np.ndarray:
@@ -83,13 +84,15 @@ def summed(docs: DataFrame, shape: tuple[int, ...], add) -> np.ndarray:
     """Sum over the corpus of an array of fixed shape; executors combine the parts in a tree."""
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
-        for texts in text_chunks(batches):
-            terms, counts = terms_of(texts)
-            if len(terms):
-                add(total, terms, passage_starts(counts))
+        for batch in batches:
+            for chunk in text_chunks(batch):
+                terms, counts = terms_of(texts_in(chunk))
+                if len(terms):
+                    add(total, terms, counts, chunk.column(1).to_numpy(zero_copy_only=False))
         yield pa.record_batch({"part": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
 
-    parts = docs.select("text").mapInArrow(partial, "part binary").rdd.map(lambda row: np.frombuffer(row[0], np.float32))
+    keyed = docs.select("text", F.xxhash64("doc_id").alias("key"))
+    parts = keyed.mapInArrow(partial, "part binary").rdd.map(lambda row: np.frombuffer(row[0], np.float32))
     if not parts.getNumPartitions():
         return np.zeros(shape)
     return parts.treeReduce(np.add, depth=3).reshape(shape).astype(np.float64)
@@ -108,41 +111,32 @@ class LatentSpace:
 
 
 def fit_latent_space(docs: DataFrame, rank: int = RANK) -> LatentSpace:
-    """Randomised decomposition of the passages of all texts, in two passes over them.
+    """Randomised decomposition of the passages of all texts, in one pass over them.
 
-    For the passage-term matrix A and a random matrix R the executors sum up A'AR;
-    its eigenvectors follow on the driver from matrices of terms x rank.
+    The executors count the passages of every term, and add up the passage-term matrix in
+    ``rank`` rows: document and position of a passage draw its row and its sign.  The
+    driver weights the small matrix and decomposes it.
     """
     size = 1 << TERM_BITS
 
-    def count(total: np.ndarray, terms: np.ndarray, starts: np.ndarray) -> None:
+    def add(total: np.ndarray, terms: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> None:
+        starts = passage_starts(counts)
         passage = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(terms))))
         both = np.sort(passage * size + terms)
-        total[:size] += np.bincount(both[np.append(True, both[1:] != both[:-1])] % size, minlength=size)
-        total[size] += len(starts)
-
-    found = summed(docs, (size + 1,), count)
-    idf = np.log((found[size] + 1) / (found[:size] + 1)).astype(np.float32)
-    sketch = np.random.default_rng(11).standard_normal((size, rank)).astype(np.float32)
-    weighted = sketch * idf[:, None]
-
-    def project(total: np.ndarray, terms: np.ndarray, starts: np.ndarray) -> None:
-        passages = np.add.reduceat(weighted[terms], starts, axis=0)
-        norm = np.add.reduceat(idf[terms] ** 2, starts) + 1e-6
-        passages /= norm[:, None]
-        owner = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(terms))))
-        order = np.argsort(terms.astype(np.uint16), kind="stable")
-        ordered = terms[order]
-        first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-        total[ordered[first]] += np.add.reduceat(passages[owner[order]], first, axis=0)
-
-    image = summed(docs, (size, rank), project) * idf[:, None]
-    values, turn = np.linalg.eigh((sketch.T @ image + image.T @ sketch) / 2)
-    good = values > max(values.max(), 1e-9) * 1e-6
-    factor = image @ (turn[:, good] / np.sqrt(values[good]))
-    left, scale, _ = np.linalg.svd(factor, full_matrices=False)
+        total[0] += np.bincount(both[np.append(True, both[1:] != both[:-1])] % size, minlength=size)
+        text = np.searchsorted(np.cumsum(counts), starts, "right")
+        drawn = (keys[text].astype(np.uint64) + starts.astype(np.uint64) - (np.cumsum(counts) - counts)[text].astype(np.uint64))
+        drawn = (drawn ^ drawn >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)
+        row = 1 + (drawn >> np.uint64(33)).astype(np.int64) % rank
+        sign = 1.0 - 2.0 * (drawn >> np.uint64(32) & np.uint64(1)).astype(np.float64)
+        np.add.at(total.reshape(-1), row[passage] * size + terms, sign[passage])
+        total[-1, 0] += len(starts)
+
+    found = summed(docs, (rank + 2, size), add)
+    idf = np.log((found[-1, 0] + 1) / (found[0] + 1))
+    _, scale, right = np.linalg.svd(found[1:-1] * idf, full_matrices=False)
     solid = scale > max(scale.max(initial=0), 1e-9) * 1e-3
-    return LatentSpace((left[:, solid] / scale[solid] * idf[:, None]).astype(np.float32))
+    return LatentSpace((right[solid].T / scale[solid] * idf[:, None]).astype(np.float32))
 
 
 def common_subsequence(a: list[bytes], b: list[bytes]) -> int:
@@ -158,9 +152,14 @@ def common_subsequence(a: list[bytes], b: list[bytes]) -> int:
     return len(a) - row.bit_count()
 
 
+def stride(length: int) -> int:
+    """Blocks from one window to the next: a power of two, at most a fourth of the window."""
+    return 1 << max(0, (length // STRIDES).bit_length() - 1)
+
+
 @dataclass(frozen=True)
 class LeakFinder:
-    """Benchmark items by window length, with their latent vectors."""
+    """Benchmark items by window length in blocks, with their latent vectors."""
 
     space: LatentSpace
     items: list[tuple[int, list[bytes]]]
@@ -176,47 +175,72 @@ class LeakFinder:
             length = 4.0
             while length * GROWTH <= len(words):
                 length *= GROWTH
-            lengths.setdefault(round(length * (1 + GROWTH) / 2), []).append(at)
+            lengths.setdefault(round(length * (1 + GROWTH) / 2 / BLOCK), []).append(at)
         texts = dict(items)
-        groups = {length: (np.array(own), np.array([space.embed(terms_of([texts[split[at][0]]])[0]) for at in own]))
+        groups = {length: (np.array(own), np.array([space.embed(terms_of([texts[split[at][0]]])[0]) for at in own], np.float32))
                   for length, own in lengths.items()}
         return cls(space, split, groups)
 
     def candidates(self, terms: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-        """(text, item, first word, cosine) of every window near an item."""
-        ends = np.cumsum(counts)
-        first, end = np.repeat(ends - counts, counts), np.repeat(ends, counts)
-        within = np.arange(len(terms)) - first
-        sums = np.zeros((len(terms) + 1, self.space.vectors.shape[1]), np.float32)
-        np.cumsum(self.space.vectors[terms], axis=0, out=sums[1:])
-        for length, (items, vectors) in self.groups.items():
-            start = np.flatnonzero(within % max(1, length // STRIDES) == 0)
-            window = sums[np.minimum(start + length, end[start])] - sums[start]
+        """(text, item, first word, cosine) of every window near an item.
+
+        Texts are laid out in whole blocks with empty ones between them, so that no window
+        reaches from one text into the next.
+        """
+        longest = max(self.groups)
+        align = stride(longest)
+        blocks = (-(-counts // BLOCK) + longest + align - 1) // align * align
+        first = np.cumsum(blocks) - blocks
+        vectors = np.vstack([self.space.vectors, np.zeros_like(self.space.vectors[:1])])
+        laid = np.full(blocks.sum() * BLOCK, len(vectors) - 1)
+        laid[np.arange(len(terms)) + np.repeat(first * BLOCK - (np.cumsum(counts) - counts), counts)] = terms
+        total = vectors[laid[::BLOCK]]
+        for at in range(1, BLOCK):
+            total += vectors[laid[at::BLOCK]]
+        sums = np.zeros((len(total) + 1, total.shape[1]), np.float32)
+        np.cumsum(total, axis=0, out=sums[1:])
+        for length, (items, wanted) in self.groups.items():
+            step = stride(length)
+            window = sums[length::step] - sums[:-length:step]
             norm = np.sqrt(np.einsum("ij,ij->i", window, window)) + 1e-9
-            near, item = np.nonzero(window @ vectors.T.astype(np.float32) >= MIN_COSINE * norm[:, None])
-            cosine = np.einsum("ij,ij->i", window[near], vectors[item]) / norm[near]
-            text = np.searchsorted(ends, start[near], "right")
-            yield from zip(text.tolist(), items[item].tolist(), within[start[near]].tolist(), cosine.tolist())
+            near, item = np.nonzero(window @ wanted.T >= MIN_COSINE * norm[:, None])
+            cosine = np.einsum("ij,ij->i", window[near], wanted[item]) / norm[near]
+            text = np.searchsorted(first, near * step, "right") - 1
+            start = (near * step - first[text]) * BLOCK
+            inside = start < counts[text]
+            yield from zip(text[inside].tolist(), items[item[inside]].tolist(), start[inside].tolist(), cosine[inside].tolist())
 
     def find(self, texts: list[str]) -> list[list[dict]]:
         """Confirmed items of each text, the best place of each."""
         terms, counts = terms_of(texts)
-        best: list[dict[int, dict]] = [{} for _ in texts]
-        words: dict[int, list[bytes]] = {}
-        for text, item, start, cosine in self.candidates(terms, counts) if len(terms) else ():
+        places: dict[tuple[int, int], list[tuple[float, int]]] = {}
+        for text, item, start, cosine in self.candidates(terms, counts) if len(terms) and self.groups else ():
+            places.setdefault((text, item), []).append((cosine, start))
+        words = {text: words_of(texts[text]) for text, _ in places}
+        present = {text: set(own) for text, own in words.items()}
+        confirmed: list[list[dict]] = [[] for _ in texts]
+        for (text, item), near in places.items():
             item_id, wanted = self.items[item]
-            if (found := best[text].get(item)) and found["common"] == 1:
+            if sum(map(present[text].__contains__, wanted)) < PARAPHRASE * len(wanted):
                 continue
-            if text not in words:
-                words[text] = words_of(texts[text])
-            margin = len(wanted) // 2 + 2
-            passage = words[text][max(0, start - margin):start + len(wanted) + margin]
+            best = max((self.confirm(wanted, words[text], start, cosine) for cosine, start in near),
+                       key=lambda found: (found["common"], found["cosine"]))
+            if best["common"]:
+                confirmed[text].append({"item_id": item_id, **best})
+        return confirmed
+
+    @staticmethod
+    def confirm(wanted: list[bytes], words: list[bytes], start: int, cosine: float) -> dict:
+        """Share of an item's words that stand in order near a window, 0 if it is no match."""
+        margin = len(wanted) // 2 + 2
+        passage = words[max(0, start - margin):start + len(wanted) + margin]
+        common = 0.0
+        if sum(map(set(passage).__contains__, wanted)) >= PARAPHRASE * len(wanted):
             common = common_subsequence(wanted, passage) / len(wanted)
             answer = wanted[-max(1, len(wanted) // 5):]
-            answered = common_subsequence(answer, passage) / len(answer) >= ANSWER
-            if (common >= COPY or common >= PARAPHRASE and answered) and (not found or common > found["common"]):
-                best[text][item] = {"item_id": item_id, "cosine": min(1.0, cosine), "common": common, "near_word": start}
-        return [list(found.values()) for found in best]
+            if common < PARAPHRASE or common < COPY and common_subsequence(answer, passage) < ANSWER * len(answer):
+                common = 0.0
+        return {"cosine": min(1.0, cosine), "common": common, "near_word": start}
 
 
 LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "cosine": pa.float64(), "common": pa.float64(), "near_word": pa.int64()}))
@@ -226,8 +250,8 @@ def leaks_column(text: Column | str, finder: LeakFinder) -> Column:
     """Array of the benchmark items that a text holds."""
     def find(texts: pa.Array) -> pa.Array:
         rows = []
-        for chunk in text_chunks(iter([pa.record_batch({"text": texts})])):
-            rows += finder.find(chunk)
+        for chunk in text_chunks(pa.record_batch({"text": texts})):
+            rows += finder.find(texts_in(chunk))
         return pa.array(rows, LEAKS)
 
     return F.arrow_udf(find, "array<struct<item_id: bigint, cosine: double, common: double, near_word: bigint>>")(text)
