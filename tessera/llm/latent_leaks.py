@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 TERM_BITS = 15
 #: Latent dimensions, and words in a passage of the decomposition.
 RANK, PASSAGE = 64, 32
-MIN_COSINE = 0.78
+#: Low enough for nearly all paraphrases that keep ``PARAPHRASE`` of an item's words.
+MIN_COSINE = 0.5
 #: Shares of an item's words that stand in order in a copy, and in a paraphrase with its answer.
 COPY, PARAPHRASE, ANSWER = 0.8, 0.6, 0.5
 #: Each window length serves the items up to a quarter longer.  Windows consist of blocks of
@@ -163,6 +164,7 @@ class LeakFinder:
 
     space: LatentSpace
     items: list[tuple[int, list[bytes]]]
+    terms: list[np.ndarray]
     groups: dict[int, tuple[np.ndarray, np.ndarray]]
 
     @classmethod
@@ -177,12 +179,13 @@ class LeakFinder:
                 length *= GROWTH
             lengths.setdefault(round(length * (1 + GROWTH) / 2 / BLOCK), []).append(at)
         texts = dict(items)
-        groups = {length: (np.array(own), np.array([space.embed(terms_of([texts[split[at][0]]])[0]) for at in own], np.float32))
+        terms = [terms_of([texts[i]])[0] for i, _ in split]
+        groups = {length: (np.array(own), np.array([space.embed(terms[at]) for at in own], np.float32))
                   for length, own in lengths.items()}
-        return cls(space, split, groups)
+        return cls(space, split, terms, groups)
 
-    def candidates(self, terms: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-        """(text, item, first word, cosine) of every window near an item.
+    def candidates(self, terms: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Arrays of text, item, first word and cosine of every window near an item, by window length.
 
         Texts are laid out in whole blocks with empty ones between them, so that no window
         reaches from one text into the next.
@@ -203,19 +206,37 @@ class LeakFinder:
             step = stride(length)
             window = sums[length::step] - sums[:-length:step]
             norm = np.sqrt(np.einsum("ij,ij->i", window, window)) + 1e-9
-            near, item = np.nonzero(window @ wanted.T >= MIN_COSINE * norm[:, None])
-            cosine = np.einsum("ij,ij->i", window[near], wanted[item]) / norm[near]
+            cosines = window @ wanted.T / norm[:, None]
+            near, item = np.nonzero(cosines >= MIN_COSINE)
             text = np.searchsorted(first, near * step, "right") - 1
             start = (near * step - first[text]) * BLOCK
             inside = start < counts[text]
-            yield from zip(text[inside].tolist(), items[item[inside]].tolist(), start[inside].tolist(), cosine[inside].tolist())
+            yield text[inside], items[item[inside]], start[inside], cosines[near, item][inside]
+
+    def share_words(self, terms: np.ndarray, counts: np.ndarray, text: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """Whether each text has, anywhere, the terms of enough words of the item for a paraphrase."""
+        pairs, back = np.unique(text * len(self.items) + item, return_inverse=True)
+        ends = np.cumsum(counts)
+        present, last = np.zeros(1 << TERM_BITS, bool), -1
+        enough = np.zeros(len(pairs), bool)
+        for at, pair in enumerate(pairs.tolist()):
+            own, wanted = divmod(pair, len(self.items))
+            if own != last:
+                present[:] = False
+                present[terms[ends[own] - counts[own]:ends[own]]] = True
+                last = own
+            wanted = self.terms[wanted]
+            enough[at] = np.count_nonzero(present[wanted]) >= PARAPHRASE * len(wanted)
+        return enough[back]
 
     def find(self, texts: list[str]) -> list[list[dict]]:
         """Confirmed items of each text, the best place of each."""
         terms, counts = terms_of(texts)
         places: dict[tuple[int, int], list[tuple[float, int]]] = {}
         for text, item, start, cosine in self.candidates(terms, counts) if len(terms) and self.groups else ():
-            places.setdefault((text, item), []).append((cosine, start))
+            enough = self.share_words(terms, counts, text, item)
+            for own, wanted, at, near in zip(*(column[enough].tolist() for column in (text, item, start, cosine))):
+                places.setdefault((own, wanted), []).append((near, at))
         words = {text: words_of(texts[text]) for text, _ in places}
         present = {text: set(own) for text, own in words.items()}
         confirmed: list[list[dict]] = [[] for _ in texts]

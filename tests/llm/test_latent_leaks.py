@@ -54,6 +54,29 @@ def test_copies_and_paraphrases_are_found(spark):
     assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows} - {i for i, _ in want}
 
 
+def test_reworded_items_are_found(spark):
+    rng = random.Random(8)
+    items = [prose(rng, rng.randrange(20, 70)) for _ in range(40)]
+    rows, want = [], {0.2: set(), 0.3: set(), 0.38: set()}
+    for i in range(600):
+        words, item_id = prose(rng, rng.randrange(50, 300)), rng.randrange(len(items))
+        share = [*want][i % 3]
+        item = list(items[item_id])
+        body = len(item) - len(item) // 5
+        for at in rng.sample(range(body), int(share * len(item))):
+            item[at] = prose(rng, 1)[0]
+        at = rng.randrange(len(words) + 1)
+        words[at:at] = item
+        want[share].add((i, item_id))
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()}
+    assert found <= set().union(*want.values())
+    for planted in want.values():
+        assert len(found & planted) >= 0.95 * len(planted)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
