@@ -1,76 +1,65 @@
 """Data-parallel training of small dense models with NumPy inside Spark tasks.
 
-Each epoch is one Spark job: the current parameters are broadcast, every
-partition runs one local pass of mini-batch updates over its own rows
-(Arrow batches, NumPy arithmetic) and emits its parameters and row count, and
-a tree reduction on the executors averages them weighted by rows (federated
-averaging, McMahan et al., 2017).  Only the averaged parameters reach the
-driver.  Rows are spread by a hash of their id and kept in that layout, so a
-run repeats exactly.
+Every step is one Spark job at any table size: the current parameters are
+broadcast, each partition sums the gradient over its rows of the mini-batch
+(Arrow batches, NumPy arithmetic), a tree reduction on the executors adds the
+sums up, and the driver updates the model-sized parameters.  Mini-batches are
+drawn by a seeded hash of the row ids, so the model doesn't depend on the number
+of partitions, except for the rounding of sums.
 """
 
 from __future__ import annotations
 
-import math
 import pickle
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-Params = dict[str, np.ndarray]
-
-
-ROWS_PER_PARTITION = 16_384
-
-
-def spread(df: DataFrame, id_col: str, partitions: int | None = None,
-           rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Hash-partition by id, sort within partitions, and cache: a fixed, repeatable layout.
+from tessera.operators.splits import minibatch_assign
 
-    Partitions hold about ``rows_per_partition`` rows, so each local pass
-    takes many mini-batch steps before averaging; a small table trains in one
-    task exactly like sequential mini-batch training.
-    """
-    if partitions is None:
-        partitions = max(1, math.ceil(df.count() / rows_per_partition))
-    return df.repartition(partitions, F.xxhash64(F.col(id_col))).sortWithinPartitions(id_col).persist()
+Params = dict[str, np.ndarray]
 
 
-def _add(a: tuple[float, Params], b: tuple[float, Params]) -> tuple[float, Params]:
-    return a[0] + b[0], {k: a[1][k] + b[1][k] for k in a[1]}
+def _add(a: Params, b: Params) -> Params:
+    return {k: a[k] + b[k] for k in a}
 
 
-def fit_epochs(df: DataFrame, columns: list[str], params: Params,
-               local_epoch: Callable[[Params, pa.Table, int, int], Params], epochs: int,
-               seed: int = 42) -> Params:
-    """Run ``epochs`` rounds of local passes plus weighted parameter averaging.
+def fit_steps(df: DataFrame, id_col: str, params: Params, gradient: Callable[[Params, pa.Table, int], Params],
+              update: Callable[[Params, Params], None], epochs: int, batch: int = 128, seed: int = 42,
+              partitions: int | None = None, whole_batches: bool = False) -> Params:
+    """Train ``params`` for ``epochs`` shuffled passes over mini-batches of ``batch`` rows.
 
-    ``local_epoch(params, table, epoch, seed)`` trains on one partition's
-    rows (a pyarrow Table of ``columns``) and returns new parameters.
+    ``gradient(params, table, seed)`` returns arrays that are summed over the
+    parts of a mini-batch, and ``update(params, sums)`` changes the parameters in
+    place.  With ``whole_batches`` one task gets all rows of a mini-batch, for
+    models whose gradient isn't a sum over rows.
     """
     sc = df.sparkSession.sparkContext
-    data = df.select(*columns)
+    partitions = partitions or sc.defaultParallelism
+    rows = df.repartition(partitions, F.xxhash64(id_col)).persist()
+    steps = -(-rows.count() // batch)
     for epoch in range(epochs):
-        bc = sc.broadcast(params)
-
-        def run(batches, bc=bc, epoch=epoch):
-            table = pa.Table.from_batches(list(batches))
-            if table.num_rows == 0:
-                return
-            part = TaskContext.get().partitionId()
-            new = local_epoch({k: v.copy() for k, v in bc.value.items()}, table, epoch,
-                              seed * 1_000_003 + epoch * 7919 + part)
-            yield pa.RecordBatch.from_pydict({"n": [table.num_rows], "blob": [pickle.dumps(new)]})
-
-        parts = data.mapInArrow(run, "n long, blob binary").rdd.map(
-            lambda r: (float(r.n), {k: v * r.n for k, v in pickle.loads(r.blob).items()}))
-        total, summed = parts.treeReduce(_add, depth=2)
-        params = {k: v / total for k, v in summed.items()}
-        bc.unpersist()
+        # Sorted by batch, so that a step skips the cached blocks of other batches.
+        dealt = minibatch_assign(rows, id_col, batch, 1, seed + epoch).drop("epoch")
+        dealt = dealt.repartition(partitions, F.xxhash64(id_col)).sortWithinPartitions("batch", id_col).persist()
+        for at in range(steps):
+            bc = sc.broadcast(params)
+
+            def run(batches, bc=bc, step_seed=seed * 1_000_003 + epoch * 7919):
+                table = pa.Table.from_batches(list(batches))
+                if table.num_rows:
+                    yield pa.RecordBatch.from_pydict({"blob": [pickle.dumps(gradient(bc.value, table, step_seed))]})
+
+            part = dealt.where(F.col("batch") == at).drop("batch")
+            part = part.coalesce(1).sortWithinPartitions(id_col) if whole_batches else part
+            sums = part.mapInArrow(run, "blob binary").rdd.map(lambda r: pickle.loads(r.blob))
+            update(params, sums.treeReduce(_add, depth=2))
+            bc.destroy()
+        dealt.unpersist()
+    rows.unpersist()
     return params
 
 

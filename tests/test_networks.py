@@ -55,3 +55,16 @@ def test_network_learns_over_several_partitions(spark):
     assert acc > 0.9
     again = {r.image_id: r.prediction for r in net.predict(df.repartition(7)).collect()}
     assert again == pred
+
+
+def test_partitions_do_not_change_the_network(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(300, 16))
+    rows = [(i, x[i].tolist(), int(x[i, 0] > x[i, 1])) for i in range(300)]
+    df = spark.createDataFrame(rows, "image_id bigint, features array<double>, label int")
+    conv = [("conv", 3), ("bn",), ("relu",), ("pool",), ("flatten",), ("dense", 2)]
+    for layers, dropout in ((nn.mlp_layers([8], classes=2), 0.3), (conv, 0.0)):
+        one, four = (nn.Network.fit(df, layers, (1, 4, 4), "sgd", 0.1, dropout, epochs=2, partitions=n) for n in (1, 4))
+        for key, value in one.params.items():
+            assert np.allclose(value, four.params[key]), key
+        assert sorted(one.predict(df).collect()) == sorted(four.predict(df).collect())
