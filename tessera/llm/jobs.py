@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import latent_leaks, line_edit_join, simhash_bktree, training_order
+from tessera.llm import latent_leaks, line_edit_join, minhash_bands, simhash_bktree, training_order
 from tessera.llm.byte_bpe import ByteBpe, decode_column, default_ranks_path, encode_column
 from tessera.llm.cotraining import cotrain, quality_column
+from tessera.llm.importance_sampling import importance_sample
 from tessera.llm.license_templates import scan_licenses
 from tessera.llm.order_minhash import compare_neighbours
 from tessera.llm.token_lengths import length_histogram
@@ -94,3 +95,13 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = fit_toxicity(docs, read_table(spark, root, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_column("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Component of every document by the likeness of shingle sets, and whether it stands for its component."""
+    return minhash_bands.near_duplicates(read_table(spark, root, "documents"))
+
+
+def benchmark_like_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Draw the documents whose words are closest to those of the benchmark texts."""
+    return importance_sample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
