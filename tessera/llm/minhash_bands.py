@@ -6,8 +6,9 @@ share a key are candidates: sets alike enough to link miss each other with a cha
 one in a million.  Candidates whose signatures agree are confirmed on their full sets.
 
 Equal sets are searched once.  In a large group, documents first meet one random member per
-key; what that joins needs no more checks, so only documents that are still apart meet all
-others of their key.
+key; what that joins needs no more checks.  Documents of a key that are still apart are
+searched exactly, by their rarest shingles: two sets can only be alike if they share a shingle
+before either has used up the share in which they may differ.
 
 A null or empty text has an empty set and is linked with nothing.  Rows that share a doc_id
 count as one document with several texts.  A row without a doc_id is kept and not linked.
@@ -20,7 +21,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType
 
 from tessera.llm.components import connected_components, saved
 from tessera.llm.simhash_bktree import NORMAL
@@ -139,6 +140,37 @@ def apart(members: DataFrame) -> DataFrame:
     return saved(members.sparkSession, members.join(split, "key", "left_semi"))
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def shingles_of(texts: pa.Array) -> pa.Array:
+    return pa.array([shingle_set(text).view(np.int64) for text in texts.to_pylist()], pa.list_(pa.int64()))
+
+
+def rare_shingle_pairs(rest: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components that may be alike; ``rest`` has columns a and root.
+
+    Shingles are put in one order, the rarest first.  At the first shingle that two sets share, at
+    most the rest of the shorter tail can be common, which rules out all sets with edits of their own.
+    """
+    texts = docs.where("text is not null").withColumnRenamed("doc_id", "a")
+    found = rest.join(texts, "a").select("a", "root", F.xxhash64("text").alias("text"), shingles_of("text").alias("shingles"))
+    found = found.select("a", "root", "text", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    found = saved(rest.sparkSession, found)
+    counted = found.join(found.groupBy("shingle").agg(F.count("*").alias("n")), "shingle")
+    place = F.row_number().over(Window.partitionBy("a", "text").orderBy("n", "shingle")) - 1
+    # A tail of ``left`` shingles must hold at least PERCENT hundredths of the set.
+    heads = counted.withColumn("left", F.col("size") - place).where((F.col("n") > 1) & (100 * F.col("left") >= PERCENT * F.col("size")))
+    heads = saved(rest.sparkSession, heads.select("shingle", "a", "root", "size", "left"))
+    # The largest component of a shingle needs no pairs within itself; all others meet every member.
+    sizes = heads.groupBy("shingle", "root").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("shingle").agg(F.max_by("root", "n").alias("largest"))
+    others = heads.join(largest, "shingle").where("root <> largest").select(
+        "shingle", "largest", *[F.col(c).alias(f"other_{c}") for c in ("a", "root", "size", "left")])
+    common = F.least("left", "other_left")
+    may_link = (100 + PERCENT) * common >= PERCENT * (F.col("size") + F.col("other_size"))
+    return heads.join(others, "shingle").where("root = largest or (root <> other_root and a < other_a)").where(may_link).select(
+        "a", F.col("other_a").alias("b")).distinct()
+
+
 def set_links(docs: DataFrame, signed: DataFrame) -> DataFrame:
     """Links that join all documents in reach of each other; ``signed`` has one row for each set."""
     spark = docs.sparkSession
@@ -159,12 +191,7 @@ def set_links(docs: DataFrame, signed: DataFrame) -> DataFrame:
         links = links.union(new)
         roots = connected_components(links).withColumnRenamed("node", "a")
         members = apart(members.drop("root").join(roots, "a", "left").select("key", "a", F.coalesce("root", "a").alias("root")))
-    # The largest component of a key needs no pairs within itself; all others meet every member.
-    sizes = members.groupBy("key", "root").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("key").agg(F.max_by("root", "n").alias("largest"))
-    others = members.join(largest, "key").where("root <> largest").select(
-        "key", F.col("a").alias("b"), F.col("root").alias("other_root"), "largest")
-    pairs = members.join(others, "key").where("root = largest or (root <> other_root and a < b)").select("a", "b").distinct()
+    pairs = rare_shingle_pairs(members.select("a", "root").distinct(), docs)
     return links.union(saved(spark, confirmed(agreeing(pairs, signed), docs)))
 
 
