@@ -1,66 +1,90 @@
-"""Data-parallel training of small dense models with NumPy inside Spark tasks.
-
-Every step is one Spark job at any table size: the current parameters are
-broadcast, each partition sums the gradient over its rows of the mini-batch
-(Arrow batches, NumPy arithmetic), a tree reduction on the executors adds the
-sums up, and the driver updates the model-sized parameters.  Mini-batches are
-drawn by a seeded hash of the row ids, so the model doesn't depend on the number
-of partitions, except for the rounding of sums.
+"""Training of small dense models with NumPy inside the tasks of one Spark job.
+
+A fit is one barrier stage at any table size.  Each task keeps its share of the rows in
+memory, sums the gradient over its part of every step, and exchanges the sum with the other
+tasks; all of them then update the same parameters.  Steps cover all rows, or mini-batches
+drawn anew in each pass by a seeded permutation of the row ids, so the model doesn't depend on
+the number of tasks, except for the rounding of sums.  If an executor is lost, Spark runs the
+stage again.
 """
 
 from __future__ import annotations
 
+import base64
 import pickle
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from pyspark import BarrierTaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.splits import minibatch_assign
+Arrays = dict[str, np.ndarray]
+
+#: Feature values that a task holds before another one is used, as long as the cluster has room
+#: for it (256 MB).  An exchange takes about a second, so smaller shares would only wait.
+VALUES_PER_TASK = 1 << 25
+
 
-Params = dict[str, np.ndarray]
+def gather(value: object) -> list:
+    """The values of all tasks of the stage, in task order."""
+    context = BarrierTaskContext.get()
+    if len(context.getTaskInfos()) == 1:
+        return [value]
+    packed = context.allGather(base64.b64encode(pickle.dumps(value)).decode())
+    return [pickle.loads(base64.b64decode(text)) for text in packed]
 
 
-def _add(a: Params, b: Params) -> Params:
-    return {k: a[k] + b[k] for k in a}
+def summed(parts: list[Arrays]) -> Arrays:
+    return {key: sum(part[key] for part in parts) for key in parts[0]}
 
 
-def fit_steps(df: DataFrame, id_col: str, params: Params, gradient: Callable[[Params, pa.Table, int], Params],
-              update: Callable[[Params, Params], None], epochs: int, batch: int = 128, seed: int = 42,
-              partitions: int | None = None, whole_batches: bool = False) -> Params:
-    """Train ``params`` for ``epochs`` shuffled passes over mini-batches of ``batch`` rows.
+def fit_steps(df: DataFrame, id_col: str, params: Arrays, prepare: Callable[[pa.Table], Arrays],
+              gradient: Callable[[Arrays, Arrays, int], Arrays], update: Callable[[Arrays, Arrays], None],
+              width: int, epochs: int, batch: int | None = 128, seed: int = 42, partitions: int | None = None,
+              whole_batches: bool = False) -> Arrays:
+    """Train ``params`` for ``epochs`` passes; without ``batch``, each pass is one step over all rows.
 
-    ``gradient(params, table, seed)`` returns arrays that are summed over the
-    parts of a mini-batch, and ``update(params, sums)`` changes the parameters in
-    place.  With ``whole_batches`` one task gets all rows of a mini-batch, for
-    models whose gradient isn't a sum over rows.
+    ``width`` is the number of features of a row.  ``prepare(table)`` turns a task's rows into arrays with one entry per row.
+    ``gradient(params, arrays, seed)`` returns arrays that are summed over the tasks,
+    and ``update(params, sums)`` changes the parameters in place.  With
+    ``whole_batches`` every task sees all rows of a mini-batch, for models whose
+    gradient isn't a sum over rows.
     """
     sc = df.sparkSession.sparkContext
-    partitions = partitions or sc.defaultParallelism
-    rows = df.repartition(partitions, F.xxhash64(id_col)).persist()
-    steps = -(-rows.count() // batch)
-    for epoch in range(epochs):
-        # Sorted by batch, so that a step skips the cached blocks of other batches.
-        dealt = minibatch_assign(rows, id_col, batch, 1, seed + epoch).drop("epoch")
-        dealt = dealt.repartition(partitions, F.xxhash64(id_col)).sortWithinPartitions("batch", id_col).persist()
-        for at in range(steps):
-            bc = sc.broadcast(params)
-
-            def run(batches, bc=bc, step_seed=seed * 1_000_003 + epoch * 7919):
-                table = pa.Table.from_batches(list(batches))
-                if table.num_rows:
-                    yield pa.RecordBatch.from_pydict({"blob": [pickle.dumps(gradient(bc.value, table, step_seed))]})
-
-            part = dealt.where(F.col("batch") == at).drop("batch")
-            part = part.coalesce(1).sortWithinPartitions(id_col) if whole_batches else part
-            sums = part.mapInArrow(run, "blob binary").rdd.map(lambda r: pickle.loads(r.blob))
-            update(params, sums.treeReduce(_add, depth=2))
-            bc.destroy()
-        dealt.unpersist()
-    rows.unpersist()
-    return params
+    partitions = partitions or max(1, min(sc.defaultParallelism, -(-df.count() * width // VALUES_PER_TASK)))
+    start = sc.broadcast(params)
+
+    def run(batches):
+        state = {key: value.copy() for key, value in start.value.items()}
+        batches = [b for b in batches if b.num_rows]
+        rows = prepare(pa.Table.from_batches(batches)) if batches else None
+        ids = np.concatenate([b[id_col].to_numpy() for b in batches]) if batches else np.empty(0, np.int64)
+        every = np.unique(np.concatenate(gather(ids))) if batch else np.empty(0, np.int64)
+        own = np.searchsorted(every, ids)
+        for epoch in range(epochs):
+            step_seed = seed * 1_000_003 + epoch * 7919
+            place = np.random.default_rng([seed, epoch]).permutation(len(every))[own] // batch if batch else own
+            for at in range(-(-len(every) // batch) if batch else 1):
+                mine = np.flatnonzero(place == at) if batch else slice(None)
+                part = None if rows is None else {key: value[mine] for key, value in rows.items()}
+                empty = part is None or not len(next(iter(part.values())))
+                if whole_batches:
+                    parts = [p for p in gather(None if empty else (ids[mine], part)) if p]
+                    order = np.argsort(np.concatenate([p[0] for p in parts]), kind="stable")
+                    part = {key: np.concatenate([p[1][key] for p in parts])[order] for key in parts[0][1]}
+                    sums = gradient(state, part, step_seed)
+                else:
+                    sums = summed([p for p in gather(None if empty else gradient(state, part, step_seed)) if p])
+                update(state, sums)
+        if BarrierTaskContext.get().partitionId() == 0:
+            yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(state)]})
+
+    rows = df.repartition(partitions, F.xxhash64(id_col)).sortWithinPartitions(id_col)
+    found = rows.mapInArrow(run, "model binary", barrier=True).collect()
+    start.destroy()
+    return pickle.loads(found[0].model)
 
 
 def column_matrix(table: pa.Table, name: str) -> np.ndarray:

@@ -48,7 +48,7 @@ def test_network_learns_over_several_partitions(spark):
     y = (x[:, 0] + x[:, 1] > 0).astype(int)
     rows = [(i, x[i].tolist(), int(y[i])) for i in range(600)]
     df = spark.createDataFrame(rows, "image_id bigint, features array<double>, label int").repartition(4)
-    net = nn.Network.fit(df, nn.mlp_layers([16], classes=2), (1, 1, 8), "adam", 0.01, 0.0, epochs=40,
+    net = nn.Network.fit(df, nn.mlp_layers([16], classes=2), (1, 1, 8), "adam", 0.05, 0.0, epochs=12,
                          partitions=4)
     pred = {r.image_id: r.prediction for r in net.predict(df).collect()}
     acc = np.mean([pred[i] == y[i] for i in range(600)])
