@@ -40,27 +40,44 @@ def summed(parts: list[Arrays]) -> Arrays:
     return {key: sum(part[key] for part in parts) for key in parts[0]}
 
 
+def run_together(df: DataFrame, id_col: str, work: Callable[[pa.Table | None, np.ndarray], object], width: int,
+                 partitions: int | None = None) -> object:
+    """Run ``work(rows, ids)`` in one barrier stage over ``df`` and return the first task's result.
+
+    Tasks hold whole rows in memory and may exchange values by ``gather``; one without rows gets
+    None.  ``width`` is the number of features of a row, which decides how many tasks there are.
+    """
+    sc = df.sparkSession.sparkContext
+    partitions = partitions or max(1, min(sc.defaultParallelism, -(-df.count() * width // VALUES_PER_TASK)))
+
+    def run(batches):
+        batches = [b for b in batches if b.num_rows]
+        table = pa.Table.from_batches(batches) if batches else None
+        found = work(table, np.empty(0, np.int64) if table is None else table.column(id_col).to_numpy())
+        if BarrierTaskContext.get().partitionId() == 0:
+            yield pa.RecordBatch.from_pydict({"found": [pickle.dumps(found)]})
+
+    rows = df.repartition(partitions, F.xxhash64(id_col)).sortWithinPartitions(id_col)
+    return pickle.loads(rows.mapInArrow(run, "found binary", barrier=True).collect()[0].found)
+
+
 def fit_steps(df: DataFrame, id_col: str, params: Arrays, prepare: Callable[[pa.Table], Arrays],
               gradient: Callable[[Arrays, Arrays, int], Arrays], update: Callable[[Arrays, Arrays], None],
               width: int, epochs: int, batch: int | None = 128, seed: int = 42, partitions: int | None = None,
               whole_batches: bool = False) -> Arrays:
     """Train ``params`` for ``epochs`` passes; without ``batch``, each pass is one step over all rows.
 
-    ``width`` is the number of features of a row.  ``prepare(table)`` turns a task's rows into arrays with one entry per row.
+    ``prepare(table)`` turns a task's rows into arrays with one entry per row.
     ``gradient(params, arrays, seed)`` returns arrays that are summed over the tasks,
     and ``update(params, sums)`` changes the parameters in place.  With
     ``whole_batches`` every task sees all rows of a mini-batch, for models whose
     gradient isn't a sum over rows.
     """
-    sc = df.sparkSession.sparkContext
-    partitions = partitions or max(1, min(sc.defaultParallelism, -(-df.count() * width // VALUES_PER_TASK)))
-    start = sc.broadcast(params)
+    start = df.sparkSession.sparkContext.broadcast(params)
 
-    def run(batches):
+    def train(table, ids):
         state = {key: value.copy() for key, value in start.value.items()}
-        batches = [b for b in batches if b.num_rows]
-        rows = prepare(pa.Table.from_batches(batches)) if batches else None
-        ids = np.concatenate([b[id_col].to_numpy() for b in batches]) if batches else np.empty(0, np.int64)
+        rows = None if table is None else prepare(table)
         every = np.unique(np.concatenate(gather(ids))) if batch else np.empty(0, np.int64)
         own = np.searchsorted(every, ids)
         for epoch in range(epochs):
@@ -78,13 +95,11 @@ def fit_steps(df: DataFrame, id_col: str, params: Arrays, prepare: Callable[[pa.
                 else:
                     sums = summed([p for p in gather(None if empty else gradient(state, part, step_seed)) if p])
                 update(state, sums)
-        if BarrierTaskContext.get().partitionId() == 0:
-            yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(state)]})
+        return state
 
-    rows = df.repartition(partitions, F.xxhash64(id_col)).sortWithinPartitions(id_col)
-    found = rows.mapInArrow(run, "model binary", barrier=True).collect()
+    found = run_together(df, id_col, train, width, partitions)
     start.destroy()
-    return pickle.loads(found[0].model)
+    return found
 
 
 def column_matrix(table: pa.Table, name: str) -> np.ndarray:

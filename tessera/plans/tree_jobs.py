@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 
 from tessera.evaluation.metrics import f1_weighted, metrics_report
 from tessera.operators import trees
+from tessera.operators.forests import Boosting, Search, Trees
 from tessera.sources.features import labelled_features
 from tessera.sources.tables import read_table
 
 
+#: Features of a line.
+WIDTH = 80
+
+
 class FeatureDatasets:
     """Valid lines of the complete datasets, cached once, split per dataset."""
 
@@ -34,14 +39,23 @@ def _empty_predictions(spark) -> DataFrame:
     return spark.createDataFrame([], "line_id bigint, dataset string, prediction int")
 
 
-def _predict_each(spark, data: FeatureDatasets, family: str, params: dict) -> DataFrame:
-    fit = trees.FAMILIES[family]
+def setting(family: str, p: dict) -> Trees | Boosting:
+    """What the grower needs to know of one grid point."""
+    if family == "gradient_boosting":
+        return Boosting(p["n"], p["rate"], p["max_depth"])
+    if family == "bagging":
+        return Trees(p["n"], samples=p["max_samples"], tree_features=p["max_features"])
+    if family == "random_forest":
+        return Trees(p["n"], max_depth=trees.depth(p["max_depth"]), samples=1.0, split_features=p["max_features"])
+    return Trees(impurity=p["impurity"], max_depth=trees.depth(p["max_depth"]), random_cuts=p["splitter"] == "random")
+
 
+def _predict_each(spark, data: FeatureDatasets, family: str, params: dict) -> DataFrame:
     def one(name):
         if not data.has_train(name):
             return None
-        model = fit(data.part(name, "train"), params)
-        return model.predict(data.part(name, "test")).select("line_id", "dataset", "prediction")
+        model = Search.fit(data.part(name, "train"), [setting(family, params)], WIDTH)
+        return model.predict(data.part(name, "test")).select("line_id", F.lit(name).alias("dataset"), "prediction")
 
     parts = [p for p in trees.parallel([lambda n=n: one(n) for n in data.names]) if p is not None]
     out = _empty_predictions(spark)
@@ -78,62 +92,62 @@ def gradient_boosting_report(spark: SparkSession, root: str) -> DataFrame:
     return _predict_each(spark, FeatureDatasets(spark, root), "gradient_boosting", DEFAULTS["gradient_boosting"])
 
 
-def _valid_f1(data: FeatureDatasets, name: str, family: str, params: dict) -> float:
-    model = trees.FAMILIES[family](data.part(name, "train"), params)
-    scored = model.predict(data.part(name, "valid"))
-    row = f1_weighted(scored).first()
-    return 0.0 if row is None or row.f1_weighted is None else float(row.f1_weighted)
-
-
-def _effective(p: dict) -> tuple:
-    """Grid point as fitted: depths above the cap (and none) become the cap, so such
-    points share one fit."""
-    return tuple(sorted((k, trees.depth(v) if k == "max_depth" else v) for k, v in p.items()))
-
-
-def grid_scores(data: FeatureDatasets, family: str, grid: list[dict]) -> list[tuple[str, int, dict, float]]:
-    """(dataset, config_id, params, weighted F1 on valid) for every dataset with train lines.
+def grid_scores(data: FeatureDatasets, grids: dict[str, list[dict]]) -> list[tuple[str, str, int, dict, float]]:
+    """(dataset, family, config_id, params, weighted F1 on valid) for every dataset with train lines.
 
-    Grid points that fit the same model (e.g. depth none and depth 50, both
-    capped at 30) are fitted once per dataset.
+    All grid points of a dataset are fitted in one job and scored in another.
     """
-    names = [n for n in data.names if data.has_train(n)]
-    distinct: dict[tuple, dict] = {}
-    for p in grid:
-        distinct.setdefault(_effective(p), p)
-    jobs = [(n, key, p) for n in names for key, p in distinct.items()]
-    scores = trees.parallel([lambda j=j: _valid_f1(data, j[0], family, j[2]) for j in jobs])
-    by_job = {(n, key): sc for (n, key, _), sc in zip(jobs, scores)}
-    return [(n, i, p, by_job[(n, _effective(p))]) for n in names for i, p in enumerate(grid, 1)]
+    points = [(family, i, p) for family, grid in grids.items() for i, p in enumerate(grid, 1)]
 
-
-def choose(scores: list[tuple[str, int, dict, float]]) -> dict[str, tuple[int, dict]]:
-    """Per dataset the best config: highest score, earlier config on ties (always a winner)."""
-    best: dict[str, tuple[int, dict, float]] = {}
-    for n, i, p, s in scores:
-        if n not in best or s > best[n][2]:
-            best[n] = (i, p, s)
-    return {n: (i, p) for n, (i, p, _) in best.items()}
+    def one(name):
+        model = Search.fit(data.part(name, "train"), [setting(family, p) for family, _, p in points], WIDTH)
+        valid = data.part(name, "valid")
+        scored = f1_weighted(model.predict(valid).join(valid.select("line_id", "label"), "line_id"), ["setting"])
+        f1 = {r.setting: r.f1_weighted for r in scored.collect()}
+        return [(name, *point, float(f1.get(i) or 0.0)) for i, point in enumerate(points)]
+
+    found = trees.parallel([lambda n=n: one(n) for n in data.names if data.has_train(n)])
+    return [row for rows in found for row in rows]
+
+
+def choose(scores: list[tuple[str, str, int, dict, float]]) -> dict[str, dict[str, dict]]:
+    """Per dataset and family the best params: highest score, earlier config on ties (always a winner)."""
+    best: dict[tuple[str, str], tuple[dict, float]] = {}
+    for name, family, _, p, score in scores:
+        if (name, family) not in best or score > best[name, family][1]:
+            best[name, family] = p, score
+    out: dict[str, dict[str, dict]] = {}
+    for (name, family), (p, _) in best.items():
+        out.setdefault(name, {})[family] = p
+    return out
 
 
 def holdout_search_report(spark: SparkSession, root: str) -> DataFrame:
     """Weighted validation F1 of all 16 decision-tree grid points per dataset."""
     data = FeatureDatasets(spark, root)
     rows = [(n, i, p["impurity"], p["splitter"], p["max_depth"], s)
-            for n, i, p, s in grid_scores(data, "decision_tree", trees.BINARY_GRIDS["decision_tree"])]
+            for n, _, i, p, s in grid_scores(data, {"decision_tree": trees.BINARY_GRIDS["decision_tree"]})]
+    data.rows.unpersist()
     return spark.createDataFrame(rows, "dataset string, config_id int, impurity string, splitter string, "
                                        "max_depth int, f1 double")
 
 
-def _refit_scores(spark, data: FeatureDatasets, family: str, chosen: dict[str, tuple[int, dict]]) -> DataFrame:
-    def one(name):
-        _, p = chosen[name]
-        model = trees.FAMILIES[family](data.part(name, "train", "valid"), p)
-        r = metrics_report(model.predict(data.part(name, "test"))).first()
-        return (name, family, trees.params_text(p),
-                float(r.accuracy) if r else 0.0, float(r.f1) if r else 0.0)
-    rows = trees.parallel([lambda n=n: one(n) for n in sorted(chosen)])
-    return spark.createDataFrame(rows, "dataset string, family string, params string, accuracy double, f1 double")
+def tuned_scores(spark: SparkSession, root: str, grids: dict[str, list[dict]]) -> DataFrame:
+    """Per dataset and family: the winner on valid, refit on train plus valid, with accuracy and F1 on test."""
+    data = FeatureDatasets(spark, root)
+
+    def one(name, winners):
+        model = Search.fit(data.part(name, "train", "valid"), [setting(f, p) for f, p in winners.items()], WIDTH)
+        test = data.part(name, "test")
+        scored = metrics_report(model.predict(test).join(test.select("line_id", "label"), "line_id"), ["setting"])
+        found = {r.setting: (r.accuracy, r.f1) for r in scored.collect()}
+        return [(name, f, trees.params_text(p), *map(float, found.get(i, (0, 0)))) for i, (f, p) in enumerate(winners.items())]
+
+    chosen = choose(grid_scores(data, grids))
+    rows = trees.parallel([lambda n=n, w=w: one(n, w) for n, w in sorted(chosen.items())])
+    data.rows.unpersist()
+    return spark.createDataFrame([row for part in rows for row in part],
+                                 "dataset string, family string, params string, accuracy double, f1 double")
 
 
 REFIT_GRID = trees._grid(impurity=["entropy", "gini"], splitter=["best"], max_depth=[None, 10, 25])
@@ -141,19 +155,12 @@ REFIT_GRID = trees._grid(impurity=["entropy", "gini"], splitter=["best"], max_de
 
 def refit_and_test_report(spark: SparkSession, root: str) -> DataFrame:
     """Best decision tree by validation F1, refit on train plus valid, scored on test."""
-    data = FeatureDatasets(spark, root)
-    chosen = choose(grid_scores(data, "decision_tree", REFIT_GRID))
-    return _refit_scores(spark, data, "decision_tree", chosen).drop("family")
+    return tuned_scores(spark, root, {"decision_tree": REFIT_GRID}).drop("family")
 
 
 def tree_ensemble_experiment_report(spark: SparkSession, root: str) -> DataFrame:
     """Per dataset and tree family: tuned on valid, refit on train plus valid, test accuracy and F1."""
-    data = FeatureDatasets(spark, root)
-    out = None
-    for family, grid in trees.BINARY_GRIDS.items():
-        part = _refit_scores(spark, data, family, choose(grid_scores(data, family, grid)))
-        out = part if out is None else out.unionByName(part)
-    return out
+    return tuned_scores(spark, root, trees.BINARY_GRIDS)
 
 
 # --- grey digit images ------------------------------------------------------------------
