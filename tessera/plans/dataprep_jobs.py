@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import splits
+from tessera.session import scratch_path
 from tessera.sources import features, images
 from tessera.sources.tables import read_table
 
@@ -18,9 +19,10 @@ GREY = "digits28"
 COLOUR = "objects32"
 
 
-def feature_csv_scan_report(spark: SparkSession, root: str) -> DataFrame:
-    """Valid feature lines parsed into 80 doubles and the integer label."""
-    valid, _ = features.parse_feature_lines(read_table(spark, root, "feature_lines"))
+def feature_csv_scan_report(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Valid feature lines parsed into 80 doubles and the integer label; the others are quarantined."""
+    valid, bad = features.parse_feature_lines(read_table(spark, root, "feature_lines"))
+    bad.write.parquet(quarantine or scratch_path(spark, "quarantined-lines"))
     return valid
 
 
@@ -44,9 +46,11 @@ def _images(spark, root, dataset=None):
     return images.valid_images(read_table(spark, root, "images"), dataset)
 
 
-def image_table_scan_report(spark: SparkSession, root: str) -> DataFrame:
-    """Valid images with pixels as integers in stored order."""
-    return _images(spark, root)
+def image_table_scan_report(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Valid images with pixels as integers in stored order; the others are quarantined."""
+    valid, bad = images.image_table_scan(read_table(spark, root, "images"))
+    bad.write.parquet(quarantine or scratch_path(spark, "quarantined-images"))
+    return valid
 
 
 def pixel_rescale_report(spark: SparkSession, root: str) -> DataFrame:

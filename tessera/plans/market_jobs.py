@@ -1,7 +1,8 @@
 """Market-data jobs over a data folder: watch list, quotes, stored bars, orders and web responses.
 
-Each job takes ``(spark, root)`` and returns a DataFrame.  Jobs whose work
-ends in a write have a companion ``*_to`` function taking the target folder.
+Each job takes ``(spark, root)`` and returns a DataFrame.  Jobs that change a table
+take a stored table as well; without one, they start from the landed rows in a new
+table below the checkpoint folder.
 The ``*_SQL`` constants state the same results in SQL over tables registered
 under their names.
 """
@@ -12,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import integrity, market
-from tessera.session import checkpoint_root
+from tessera.session import checkpoint_root, scratch_path
 from tessera.sources import companies, web
-from tessera.sources.tables import read_table
+from tessera.sources.stored import StoredTable, kept
+from tessera.sources.tables import read_table, table_path
 
 AS_OF = "2024-07-31"
 PK_CUT = "2024-05-01 00:00:00"
@@ -25,6 +27,11 @@ def _t(spark, root, name):
     return read_table(spark, root, name)
 
 
+def stored_table(spark: SparkSession, root: str, name: str) -> StoredTable:
+    """A new stored table that starts with the landed rows of ``name``."""
+    return StoredTable.create(spark, scratch_path(spark, name), table_path(root, name))
+
+
 def ticker_clean_report(spark: SparkSession, root: str) -> DataFrame:
     """Clean watch-list tickers per line (trimmed, upper-cased, blanks dropped)."""
     return market.ticker_clean(_t(spark, root, "company_list"))
@@ -59,10 +66,15 @@ def _pk_split(spark, root):
 
 
 def primary_key_append_report(spark: SparkSession, root: str) -> DataFrame:
-    """Keys of a bar batch that would be appended to the stored bars (new, once each)."""
-    stored, batch = _pk_split(spark, root)
-    accepted, _ = integrity.primary_key_append(stored, batch, ["stock_id", "data_time"])
-    return accepted.select("stock_id", "data_time")
+    """Append a bar batch to the stored bars and return the keys that were new.
+
+    Bars whose key is stored or repeated are kept as refused, with the reason.
+    """
+    earlier, batch = _pk_split(spark, root)
+    table = stored_table(spark, root, "stock_bars")
+    table.replace(earlier)
+    accepted, refused = integrity.primary_key_append(table.read(), batch, ["stock_id", "data_time"])
+    return table.append(accepted, refused).select("stock_id", "data_time")
 
 
 def surrogate_key_append_report(spark: SparkSession, root: str) -> DataFrame:
@@ -77,10 +89,14 @@ def bar_normalize_report(spark: SparkSession, root: str) -> DataFrame:
     return market.bar_normalize(_t(spark, root, "quotes"))
 
 
-def quote_refresh_report(spark: SparkSession, root: str) -> DataFrame:
-    """New bars a refresh appends: latest bar per watched, mapped fetch, new keys only."""
-    return market.quote_refresh(_t(spark, root, "quotes"), _t(spark, root, "company_list"),
-                                _t(spark, root, "stock"), _t(spark, root, "stock_bars"))
+def quote_refresh_report(spark: SparkSession, root: str, bars: StoredTable | None = None) -> DataFrame:
+    """Append the latest bar of each watched, mapped fetch to the stored bars, new keys only.
+
+    Returns the appended bars; a second run on the same table appends nothing.
+    """
+    bars = bars or stored_table(spark, root, "stock_bars")
+    return bars.append(market.quote_refresh(_t(spark, root, "quotes"), _t(spark, root, "company_list"),
+                                            _t(spark, root, "stock"), bars.read()))
 
 
 def quote_refresh_to(spark: SparkSession, root: str, bars_path: str) -> DataFrame:
@@ -105,10 +121,25 @@ def quote_ingest_report(spark: SparkSession, root: str) -> DataFrame:
                                 _t(spark, root, "stock"), _t(spark, root, "stock_bars"))
 
 
-def order_placement_report(spark: SparkSession, root: str) -> DataFrame:
-    """Each order priced at the last bar at or before it, with its status."""
-    return market.order_placement(_t(spark, root, "order_requests"), _t(spark, root, "stock"),
-                                  _t(spark, root, "stock_bars"), _t(spark, root, "users"))
+def order_placement_report(spark: SparkSession, root: str, trades: StoredTable | None = None) -> DataFrame:
+    """Price each order at the last bar at or before it and append the accepted ones to the transactions.
+
+    Returns every order with its status; the others stay with the table as refused.
+    """
+    trades = trades or stored_table(spark, root, "trades")
+    placed = market.order_placement(_t(spark, root, "order_requests"), _t(spark, root, "stock"),
+                                    _t(spark, root, "stock_bars"), _t(spark, root, "users"))
+    placed = kept(spark, placed, "orders")
+    trades.append(accepted_orders_as_trades(placed, trades.read()), placed.where("status <> 'accepted'"))
+    return placed
+
+
+def order_trades_append_report(spark: SparkSession, root: str) -> DataFrame:
+    """The transactions that accepted orders become, under ids after the current maximum."""
+    trades = stored_table(spark, root, "trades")
+    before = trades.read().agg(F.coalesce(F.max("transaction_id"), F.lit(0))).first()[0]
+    order_placement_report(spark, root, trades)
+    return trades.read().where(F.col("transaction_id") > before)
 
 
 def accepted_orders_as_trades(placed: DataFrame, trades: DataFrame) -> DataFrame:
@@ -119,11 +150,14 @@ def accepted_orders_as_trades(placed: DataFrame, trades: DataFrame) -> DataFrame
     return out.select(*trades.columns)
 
 
-def stock_delete_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per duplicated-ticker stock: referencing trades and bars, and whether it is deleted."""
-    stock = _t(spark, root, "stock")
+def stock_delete_report(spark: SparkSession, root: str, stored: StoredTable | None = None) -> DataFrame:
+    """Delete stocks with a duplicated ticker that nothing refers to; per stock its references and the decision."""
+    stored = stored or stored_table(spark, root, "stock")
+    stock = stored.read()
     report, _ = integrity.restrict_delete(stock, _t(spark, root, "trades"), _t(spark, root, "stock_bars"),
                                           integrity.duplicated_ticker_ids(stock))
+    report = kept(spark, report, "stock-report")
+    stored.replace(stock.join(report.where("deleted"), "stock_id", "left_anti"))
     return report
 
 
@@ -138,10 +172,10 @@ def stock_delete_to(spark: SparkSession, root: str, stock_path: str, requested:
     return report
 
 
-def stock_table_populate_report(spark: SparkSession, root: str) -> DataFrame:
-    """Stock rows the populate step appends from the company list."""
-    appended, _ = companies.stock_table_populate(_t(spark, root, "company_list"), _t(spark, root, "stock"))
-    return appended
+def stock_table_populate_report(spark: SparkSession, root: str, stored: StoredTable | None = None) -> DataFrame:
+    """Append the company list to the stock table; lines with an overlong field are kept as refused."""
+    stored = stored or stored_table(spark, root, "stock")
+    return stored.append(*companies.stock_table_populate(_t(spark, root, "company_list"), stored.read()))
 
 
 def company_profile_report(spark: SparkSession, root: str) -> DataFrame:
@@ -154,9 +188,11 @@ def listing_symbols_report(spark: SparkSession, root: str) -> DataFrame:
     return web.listing_symbols(_t(spark, root, "fetched_bodies"))
 
 
-def company_list_build_report(spark: SparkSession, root: str) -> DataFrame:
-    """Company list built from the latest listing page and profiles."""
-    return web.company_list_build(_t(spark, root, "fetched_bodies")).drop("position")
+def company_list_build_report(spark: SparkSession, root: str, csv_path: str | None = None) -> DataFrame:
+    """Build the company list from the latest listing page and profiles, and write it as CSV to a new folder."""
+    built = kept(spark, web.company_list_build(_t(spark, root, "fetched_bodies")), "companies")
+    web.write_company_csv(built, csv_path or scratch_path(spark, "company-csv"))
+    return built.drop("position")
 
 
 def chart_close_series_report(spark: SparkSession, root: str) -> DataFrame:
@@ -170,6 +206,11 @@ def daily_close_history_report(spark: SparkSession, root: str) -> DataFrame:
                                       _t(spark, root, "company_list"), AS_OF)
 
 
+def hold_backtest_report(spark: SparkSession, root: str) -> DataFrame:
+    """Total return and worst fall of each stock, bought at its first daily close and held."""
+    return market.hold_backtest(_t(spark, root, "stock_bars"), _t(spark, root, "stock"))
+
+
 # --- SQL statements of the same results -------------------------------------------------
 
 _CLEAN = r"nullif(upper(regexp_replace({x}, '^[\s\pZ\x{{85}}\x{{0B}}]+|[\s\pZ\x{{85}}\x{{0B}}]+$', '', 'g')), '')"
@@ -470,3 +511,13 @@ CASCADE_DELETE_SQL = " UNION ALL ".join(
     f"(SELECT count(*) FROM {t} WHERE user_id IN (SELECT user_id FROM users WHERE "
     f"regexp_replace(coalesce(username, ''), '^[\\s\\pZ\\x{{85}}\\x{{0B}}]+|[\\s\\pZ\\x{{85}}\\x{{0B}}]+$', '', 'g') = '')) AS removed"
     for t in ("users", "portfolio", "trades"))
+
+HOLD_BACKTEST_SQL = """
+WITH c AS (SELECT stock_id, CAST(data_time AS DATE) AS day,
+                  CAST(arg_max(close_price, struct_pack(t := data_time, p := close_price)) AS DOUBLE) AS close
+           FROM stock_bars WHERE close_price > 0 AND stock_id IN (SELECT stock_id FROM stock) GROUP BY 1, 2),
+p AS (SELECT *, max(close) OVER (PARTITION BY stock_id ORDER BY day) AS peak FROM c)
+SELECT stock_id, min(day) AS first_day, max(day) AS last_day, count(*) AS days,
+       arg_max(close, day) / arg_min(close, day) - 1 AS total_return, max(1 - close / peak) AS max_drawdown
+FROM p GROUP BY stock_id
+"""
