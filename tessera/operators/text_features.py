@@ -12,7 +12,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import DEFAULT_LEXICON, DEFAULT_STOPWORDS, clean_tokens
+from tessera.functions.columns import utrim
+from tessera.functions.text import DEFAULT_LEXICON, DEFAULT_STOPWORDS, clean_tokens, token_filter, tokenize
 
 VOCABULARY_SIZE = 3000
 TOP_K_FANOUT = 64
@@ -24,6 +25,24 @@ def with_terms(docs: DataFrame, stopwords: Iterable[str] = DEFAULT_STOPWORDS,
     return docs.withColumn("terms", clean_tokens(F.col("text"), tuple(stopwords), dict(lexicon))).drop("text")
 
 
+def dictionary_terms(docs: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Add ``terms`` cleaned with dictionary tables of any size (form, lemma; word).
+
+    Their words count trimmed and lower-cased, blank ones not at all.  A form with
+    several lemmas takes the shortest, ties to the first in code-point order.  The
+    dictionaries are joined to the tokens, so neither has to fit the plan.
+    """
+    word = lambda c: F.lower(utrim(F.col(c)))
+    lemmas = lexicon.select(word("form").alias("token"), word("lemma").alias("lemma")).where("token <> '' and lemma <> ''")
+    lemmas = lemmas.groupBy("token").agg(F.min(F.struct(F.length("lemma"), "lemma")).getField("lemma").alias("lemma"))
+    stops = stop_words.select(word("word").alias("token")).distinct()
+    tokens = docs.select("email_id", F.posexplode(token_filter(tokenize(F.col("text")), ())).alias("pos", "token"))
+    found = tokens.join(stops, "token", "left_anti").join(lemmas, "token", "left").select(
+        "email_id", F.struct("pos", F.coalesce("lemma", "token").alias("term")).alias("t"))
+    terms = found.groupBy("email_id").agg(F.array_sort(F.collect_list("t")).getField("term").alias("terms"))
+    return docs.drop("text").join(terms, "email_id", "left").withColumn("terms", F.coalesce("terms", F.array().cast("array<string>")))
+
+
 def term_frequency(docs: DataFrame) -> DataFrame:
     """Per corpus and term over train documents: occurrences n and documents containing it.
 

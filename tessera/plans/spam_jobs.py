@@ -21,6 +21,7 @@ from tessera.operators import text_features as tf
 from tessera.operators.ranking import rank_rows, seeded_hash
 from tessera.session import checkpoint_root
 from tessera.sources import mail
+from tessera.sources.stored import kept
 from tessera.sources.tables import read_table
 
 L2_GRID = (0.001, 0.01, 0.1, 1.0)
@@ -331,6 +332,31 @@ def spam_experiment_to(spark: SparkSession, root: str, out_dir: str) -> DataFram
     return spam_experiment_table(c)
 
 
+def filter_mailboxes(docs: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Score the files of incomplete corpora with one multinomial model of all complete ones.
+
+    All files of the complete corpora are training files; labels of the others play no part.
+    Returns email_id, corpus, score0, score1 and prediction.
+    """
+    pool = mail.complete_corpora(docs).withColumn("known", F.lit(True))
+    docs = docs.join(pool, "corpus", "left")
+    corpus = docs.select("email_id", F.col("corpus").alias("mailbox"), "known")
+    one = docs.select("email_id", "text", F.lit("all").alias("corpus"), "label",
+                      F.when(F.col("known"), "train").otherwise("new").alias("split"))
+    terms = kept(docs.sparkSession, tf.dictionary_terms(one, lexicon, stop_words), "mail-terms")
+    vocab = kept(docs.sparkSession, tf.vocabulary(terms), "mail-vocabulary")
+    counts = tf.term_counts(terms, vocab)
+    meta = terms.select("email_id", "corpus", "split", "label")
+    found = bayes.multinomial_predict(meta.where("split = 'new'"), counts, bayes.multinomial_fit(meta, vocab, counts),
+                                      bayes.class_priors(meta))
+    return found.join(corpus, "email_id").select("email_id", F.col("mailbox").alias("corpus"), "score0", "score1", "prediction")
+
+
+def mailbox_filter_report(spark: SparkSession, root: str) -> DataFrame:
+    """Spam scores of new mailboxes, with text cleaned by the full dictionary and stop list."""
+    return filter_mailboxes(_scan(spark, root), read_table(spark, root, "lexicon"), read_table(spark, root, "stop_words"))
+
+
 _MAIL_PARTS = """
 p AS (
   SELECT email_id, regexp_extract(s[1], '^(.*)_[^_]*$', 1) AS corpus, s[len(s) - 2] AS split,
