@@ -170,16 +170,15 @@ class LeakFinder:
     @classmethod
     def of(cls, space: LatentSpace, items: list[tuple[int, str | None]]) -> LeakFinder:
         """Prepare the items (item_id, text)."""
-        split = [(i, words_of(t or "")) for i, t in items]
-        split = [(i, words) for i, words in split if words]
+        items = [(i, t) for i, t in items if words_of(t or "")]
+        split = [(i, words_of(t)) for i, t in items]
         lengths: dict[int, list[int]] = {}
         for at, (_, words) in enumerate(split):
             length = 4.0
             while length * GROWTH <= len(words):
                 length *= GROWTH
             lengths.setdefault(round(length * (1 + GROWTH) / 2 / BLOCK), []).append(at)
-        texts = dict(items)
-        terms = [terms_of([texts[i]])[0] for i, _ in split]
+        terms = [terms_of([t])[0] for _, t in items]
         groups = {length: (np.array(own), np.array([space.embed(terms[at]) for at in own], np.float32))
                   for length, own in lengths.items()}
         return cls(space, split, terms, groups)
@@ -215,46 +214,72 @@ class LeakFinder:
 
     def share_words(self, terms: np.ndarray, counts: np.ndarray, text: np.ndarray, item: np.ndarray) -> np.ndarray:
         """Whether each text has, anywhere, the terms of enough words of the item for a paraphrase."""
-        pairs, back = np.unique(text * len(self.items) + item, return_inverse=True)
-        ends = np.cumsum(counts)
-        present, last = np.zeros(1 << TERM_BITS, bool), -1
-        enough = np.zeros(len(pairs), bool)
-        for at, pair in enumerate(pairs.tolist()):
-            own, wanted = divmod(pair, len(self.items))
-            if own != last:
-                present[:] = False
-                present[terms[ends[own] - counts[own]:ends[own]]] = True
-                last = own
-            wanted = self.terms[wanted]
-            enough[at] = np.count_nonzero(present[wanted]) >= PARAPHRASE * len(wanted)
-        return enough[back]
+        every = np.concatenate(self.terms)
+        sizes = np.array([len(wanted) for wanted in self.terms])
+        first, ends = np.cumsum(sizes) - sizes, np.cumsum(counts)
+        present = np.zeros(1 << TERM_BITS, np.int32)
+        enough = np.zeros(len(text), bool)
+        order = np.argsort(text, kind="stable")
+        cuts = np.flatnonzero(np.diff(text[order], prepend=-1, append=-1))
+        for low, high in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            rows = order[low:high]
+            own = text[rows[0]]
+            words = terms[ends[own] - counts[own]:ends[own]]
+            present[words] = 1
+            found = np.add.reduceat(present[every], first) >= PARAPHRASE * sizes
+            present[words] = 0
+            enough[rows] = found[item[rows]]
+        return enough
 
     def find(self, texts: list[str]) -> list[list[dict]]:
         """Confirmed items of each text, the best place of each."""
         terms, counts = terms_of(texts)
-        places: dict[tuple[int, int], list[tuple[float, int]]] = {}
-        for text, item, start, cosine in self.candidates(terms, counts) if len(terms) and self.groups else ():
-            enough = self.share_words(terms, counts, text, item)
-            for own, wanted, at, near in zip(*(column[enough].tolist() for column in (text, item, start, cosine))):
-                places.setdefault((own, wanted), []).append((near, at))
-        words = {text: words_of(texts[text]) for text, _ in places}
-        present = {text: set(own) for text, own in words.items()}
         confirmed: list[list[dict]] = [[] for _ in texts]
-        for (text, item), near in places.items():
+        if not len(terms) or not self.groups:
+            return confirmed
+        near = [[column[enough] for column in found] for found in self.candidates(terms, counts)
+                for enough in [self.share_words(terms, counts, found[0], found[1])]]
+        texts_near, items_near, starts, cosines = map(np.concatenate, zip(*near))
+        pair = texts_near * len(self.items) + items_near
+        order = np.argsort(pair, kind="stable")
+        pair, starts, cosines = pair[order], starts[order], cosines[order]
+        cuts = np.flatnonzero(np.diff(pair, prepend=-1, append=-1)).tolist()
+        words: dict[int, list[bytes]] = {}
+        ends = np.cumsum(counts)
+        marks = np.zeros(1 << TERM_BITS, np.int32)
+        for first, last in zip(cuts[:-1], cuts[1:]):
+            text, item = divmod(int(pair[first]), len(self.items))
             item_id, wanted = self.items[item]
-            if sum(map(present[text].__contains__, wanted)) < PARAPHRASE * len(wanted):
+            # A match needs enough words of the item around the window, in any order.
+            marks[self.terms[item]] = 1
+            shared = np.zeros(counts[text] + 1, np.int32)
+            np.cumsum(marks[terms[ends[text] - counts[text]:ends[text]]], out=shared[1:])
+            marks[self.terms[item]] = 0
+            low, high = self.passage(len(wanted), starts[first:last])
+            around = shared[np.minimum(high, counts[text])] - shared[low]
+            good = first + np.flatnonzero(around >= PARAPHRASE * len(wanted))
+            if not len(good):
                 continue
-            best = max((self.confirm(wanted, words[text], start, cosine) for cosine, start in near),
+            if text not in words:
+                words[text] = words_of(texts[text])
+            best = max((self.confirm(wanted, words[text], start, cosine)
+                        for start, cosine in zip(starts[good].tolist(), cosines[good].tolist())),
                        key=lambda found: (found["common"], found["cosine"]))
             if best["common"]:
                 confirmed[text].append({"item_id": item_id, **best})
         return confirmed
 
     @staticmethod
-    def confirm(wanted: list[bytes], words: list[bytes], start: int, cosine: float) -> dict:
+    def passage(length: int, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and last word around a window in which an item of ``length`` words may lie."""
+        margin = length // 2 + 2
+        return np.maximum(0, start - margin), start + length + margin
+
+    @classmethod
+    def confirm(cls, wanted: list[bytes], words: list[bytes], start: int, cosine: float) -> dict:
         """Share of an item's words that stand in order near a window, 0 if it is no match."""
-        margin = len(wanted) // 2 + 2
-        passage = words[max(0, start - margin):start + len(wanted) + margin]
+        low, high = cls.passage(len(wanted), np.array(start))
+        passage = words[int(low):int(high)]
         common = 0.0
         if sum(map(set(passage).__contains__, wanted)) >= PARAPHRASE * len(wanted):
             common = common_subsequence(wanted, passage) / len(wanted)

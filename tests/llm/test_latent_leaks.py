@@ -77,6 +77,15 @@ def test_reworded_items_are_found(spark):
         assert len(found & planted) >= 0.95 * len(planted)
 
 
+def test_items_that_share_an_id_are_both_found(spark):
+    rng = random.Random(2)
+    a, b = prose(rng, 40), prose(rng, 40)
+    rows = [(i, " ".join(prose(rng, 60) + item + prose(rng, 30))) for i, item in enumerate((a, b, a))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(a)), (7, " ".join(b)), (7, None)], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()) == [(0, 7), (1, 7), (2, 7)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
