@@ -120,3 +120,31 @@ def restrict_delete(stock: DataFrame, trades: DataFrame, bars: DataFrame, reques
     report = report.withColumn("deleted", (F.col("trades") == 0) & (F.col("bars") == 0))
     remaining = stock.join(report.where("deleted").select("stock_id"), "stock_id", "left_anti")
     return report, remaining
+
+
+def merge_stocks(stock: DataFrame, trades: DataFrame, bars: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Keep the highest id of each clean ticker and move the others' transactions and bars to it.
+
+    At a time for which several ids of a ticker have bars, those of the highest one stay.
+    Returns (report per merged id, stock, trades, bars).
+    """
+    from tessera.functions.columns import clean_ticker
+    from tessera.operators.market import ticker_id_map
+    ids = (stock.select("stock_id", clean_ticker("ticker").alias("ticker"))
+           .join(ticker_id_map(stock).withColumnRenamed("stock_id", "kept_id"), "ticker").select("stock_id", "kept_id"))
+    merged = ids.where("stock_id < kept_id")
+    ids = ids.join(merged.select("kept_id").distinct(), "kept_id", "left_semi")
+    known = bars.join(ids, "stock_id", "left")
+    times = known.where("kept_id is not null").groupBy("kept_id", "data_time", "stock_id").agg(F.count(F.lit(1)).alias("_n"))
+    winners = times.groupBy("kept_id", "data_time").agg(F.max("stock_id").alias("winner"))
+    moved = F.col("stock_id") == F.col("winner")
+    per_bar = times.join(winners, ["kept_id", "data_time"]).groupBy("stock_id").agg(
+        F.count_if(moved).alias("bars_moved"), F.count_if(~moved).alias("bars_dropped"))
+    per_trade = trades.join(merged, "stock_id", "left_semi").groupBy("stock_id").agg(F.count(F.lit(1)).alias("trades"))
+    report = merged.join(per_trade, "stock_id", "left").join(per_bar, "stock_id", "left").fillna(0).select(
+        "stock_id", "kept_id", "trades", "bars_moved", "bars_dropped")
+    own = F.coalesce("kept_id", "stock_id")
+    new_bars = known.join(winners, ["kept_id", "data_time"], "left").where(F.col("winner").isNull() | moved)
+    return (report, stock.join(merged, "stock_id", "left_anti"),
+            trades.join(merged, "stock_id", "left").withColumn("stock_id", own).select(trades.columns),
+            new_bars.withColumn("stock_id", own).select(bars.columns))

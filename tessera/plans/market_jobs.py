@@ -206,6 +206,23 @@ def daily_close_history_report(spark: SparkSession, root: str) -> DataFrame:
                                       _t(spark, root, "company_list"), AS_OF)
 
 
+def stock_merge_report(spark: SparkSession, root: str, tables: dict[str, StoredTable] | None = None) -> DataFrame:
+    """Merge stocks that share a ticker and write stocks, transactions and bars again; one row per merged id."""
+    names = ("stock", "trades", "stock_bars")
+    tables = tables or {name: stored_table(spark, root, name) for name in names}
+    report, *changed = integrity.merge_stocks(*[tables[name].read() for name in names])
+    report = kept(spark, report, "merged-stocks")
+    for name, rows in zip(names, changed):
+        tables[name].replace(rows)
+    return report
+
+
+def close_reconcile_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily closes of the chart responses next to those of the stored bars."""
+    bodies = _t(spark, root, "fetched_bodies")
+    return market.close_reconcile(web.chart_close_series(bodies, "UTC"), bodies, _t(spark, root, "stock"), _t(spark, root, "stock_bars"))
+
+
 def hold_backtest_report(spark: SparkSession, root: str) -> DataFrame:
     """Total return and worst fall of each stock, bought at its first daily close and held."""
     return market.hold_backtest(_t(spark, root, "stock_bars"), _t(spark, root, "stock"))
@@ -521,3 +538,27 @@ SELECT stock_id, min(day) AS first_day, max(day) AS last_day, count(*) AS days,
        arg_max(close, day) / arg_min(close, day) - 1 AS total_return, max(1 - close / peak) AS max_drawdown
 FROM p GROUP BY stock_id
 """
+
+_STOCK_IDS = f"SELECT stock_id, {_CLEAN.format(x='ticker')} AS ticker FROM stock WHERE {_CLEAN.format(x='ticker')} IS NOT NULL"
+
+STOCK_MERGE_SQL = f"""
+WITH i AS (SELECT stock_id, max(stock_id) OVER (PARTITION BY ticker) AS kept_id FROM ({_STOCK_IDS})),
+t AS (SELECT DISTINCT i.*, data_time FROM stock_bars JOIN i USING (stock_id)),
+b AS (SELECT *, stock_id = max(stock_id) OVER (PARTITION BY kept_id, data_time) AS moved FROM t)
+SELECT stock_id, kept_id, (SELECT count(*) FROM trades WHERE trades.stock_id = i.stock_id) AS trades,
+       (SELECT count(*) FROM b WHERE b.stock_id = i.stock_id AND moved) AS bars_moved,
+       (SELECT count(*) FROM b WHERE b.stock_id = i.stock_id AND NOT moved) AS bars_dropped
+FROM i WHERE stock_id < kept_id
+"""
+
+CLOSE_RECONCILE_SQL = f"""
+WITH i AS ({_STOCK_IDS}),
+r AS ({CHART_CLOSE_SERIES_SQL}),
+c AS (SELECT {_CLEAN.format(x='r.ticker')} AS ticker, date,
+             arg_max(close, struct_pack(a := fetched_at, b := response_id, c := close)) AS chart_close
+      FROM r JOIN fetched_bodies USING (response_id) WHERE close IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT ticker, CAST(data_time AS DATE) AS date, arg_max(close_price, struct_pack(a := data_time, b := close_price)) AS stored_close
+      FROM stock_bars JOIN i USING (stock_id) GROUP BY 1, 2)
+SELECT ticker, date, chart_close, stored_close, CAST(stored_close AS DOUBLE) / nullif(chart_close, 0) - 1 AS gap
+FROM (SELECT * FROM c WHERE ticker IN (SELECT ticker FROM i)) FULL JOIN s USING (ticker, date)
+"""

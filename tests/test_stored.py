@@ -125,3 +125,19 @@ def test_hold_backtest(spark, sf001):
     assert got.keys() == {1, 2}
     assert (got[1].days, got[1].total_return, got[1].max_drawdown) == (3, 0.5, 0.75)
     assert (got[2].days, got[2].total_return, got[2].max_drawdown) == (1, 0.0, 0.0)
+
+
+def test_close_reconcile(spark, sf001):
+    assert_same(mj.close_reconcile_report(spark, sf001), sf001, mj.CLOSE_RECONCILE_SQL)
+
+
+def test_stock_merge_loses_nothing_and_ends(spark, sf001):
+    assert_same(mj.stock_merge_report(spark, sf001), sf001, mj.STOCK_MERGE_SQL)
+    tables = {name: mj.stored_table(spark, sf001, name) for name in ("stock", "trades", "stock_bars")}
+    before = tables["trades"].read().drop("stock_id")
+    report = mj.stock_merge_report(spark, sf001, tables).collect()
+    after = tables["trades"].read().drop("stock_id")
+    assert report and before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
+    merged = spark.createDataFrame([(r.stock_id,) for r in report], "stock_id bigint")
+    assert all(t.read().join(merged, "stock_id", "left_semi").isEmpty() for t in tables.values())
+    assert mj.stock_merge_report(spark, sf001, tables).isEmpty()
