@@ -152,9 +152,9 @@ def rare_shingle_pairs(rest: DataFrame, docs: DataFrame) -> DataFrame:
     most the rest of the shorter tail can be common, which rules out all sets with edits of their own.
     """
     texts = docs.where("text is not null").withColumnRenamed("doc_id", "a")
-    # Written first, so that no other text is hashed again.
-    found = saved(rest.sparkSession, rest.join(texts, "a").select("a", "root", "text"))
-    found = found.select("a", "root", F.xxhash64("text").alias("text"), shingles_of("text").alias("shingles"))
+    # The condition ties the hashing to both sides of the join, so that no other text is hashed again.
+    joined = rest.join(texts, "a").withColumn("text", F.when(F.col("root").isNotNull(), F.col("text")))
+    found = joined.select("a", "root", F.xxhash64("text").alias("text"), shingles_of("text").alias("shingles"))
     found = found.select("a", "root", "text", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     found = saved(rest.sparkSession, found)
     counted = found.join(found.groupBy("shingle").agg(F.count("*").alias("n")), "shingle")
