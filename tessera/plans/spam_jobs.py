@@ -19,7 +19,7 @@ from tessera.functions import text as tx
 from tessera.operators import bayes, linear
 from tessera.operators import text_features as tf
 from tessera.operators.ranking import rank_rows, seeded_hash
-from tessera.session import checkpoint_root
+from tessera.session import checkpoint_root, scratch_path
 from tessera.sources import mail
 from tessera.sources.stored import kept
 from tessera.sources.tables import read_table
@@ -154,23 +154,23 @@ def write_term_matrices(c: Corpus, out_dir: str, label_name: str = "label") -> l
                 docs = c.meta.where((F.col("corpus") == corpus) & (F.col("split") == split))
                 rows = docs.join(dense, ["corpus", "email_id"], "left")
                 zeros = F.array_repeat(F.lit(0), len(terms))
-                vals = F.coalesce(F.col("values"), zeros)
-                cols = [vals[i].alias(f"_c{i}") for i in range(len(terms))]
-                out = rows.orderBy("email_id").select(*cols, F.col("label").alias("_lab"))
-                out = out.toDF(*terms, lab)
+                # Terms are letters only, so a row is its joined numbers, below the joined names.
+                # Thousands of columns would take Spark far longer to plan than to write.
+                line = F.concat_ws(",", F.coalesce("values", zeros).cast("array<string>"), F.col("label").cast("string"))
                 path = os.path.join(out_dir, f"{corpus}_{kind}_{split}")
-                out.write.option("header", True).csv(path)
+                out = rows.orderBy("email_id").select(line).toDF(",".join([*terms, lab]))
+                out.write.options(header=True, sep="\u0001").csv(path)
                 written.append(path)
     return written
 
 
 def term_matrix_export_report(spark: SparkSession, root: str) -> DataFrame:
-    """Dense train/test count and presence rows per corpus, as the export writes them.
+    """Write the count and presence matrices of each corpus to a new folder below the checkpoint folder.
 
-    Returns (corpus, kind, split, email_id, label, values); ``write_term_matrices``
-    writes the same rows as CSV files with one column per term.
+    Returns the rows written, as (corpus, kind, split, email_id, label, values).
     """
     c = Corpus(spark, root, complete_only=True)
+    write_term_matrices(c, scratch_path(spark, "term-matrices"))
     parts = []
     for kind, sparse, value in (("bow", c.counts, "n"), ("ber", tf.term_presence(c.counts), "present")):
         dense = tf.dense_vectors(sparse, c.vocab, value)
@@ -321,8 +321,11 @@ def spam_experiment_table(c: Corpus) -> DataFrame:
 
 
 def spam_experiment_report(spark: SparkSession, root: str) -> DataFrame:
-    """Test metrics of both Naive Bayes models and tuned logistic regression per corpus."""
-    return spam_experiment_table(Corpus(spark, root))
+    """Test metrics of both Naive Bayes models and tuned logistic regression per corpus.
+
+    The matrices go to a new folder below the checkpoint folder.
+    """
+    return spam_experiment_to(spark, root, scratch_path(spark, "term-matrices"))
 
 
 def spam_experiment_to(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
