@@ -2,11 +2,13 @@ import math
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import splits
 from tessera.plans import dataprep_jobs as dj
+from tessera.sources import images
 from tests.oracle import assert_same
 
 ORACLES = [
@@ -136,3 +138,13 @@ def test_oversized_prices_give_null(spark):
     from tessera.functions.columns import round_half_up_double
     rows = spark.createDataFrame([(1e12,), (1e30,), (1.00005,)], "p double").select(round_half_up_double("p", 4)).collect()
     assert [r[0] is None for r in rows] == [True, True, False]
+
+
+def test_images_are_decoded_a_few_at_a_time():
+    rng = np.random.default_rng(3)
+    pixels = [rng.bytes(size) for size in [3072] * 900 + [0, 784, 2 * images.VALUES_AT_ONCE, 5]]
+    batch = pa.RecordBatch.from_pydict({"image_id": list(range(len(pixels))), "pixels": pixels}).slice(1)
+    parts = list(images.bytes_to_ints(iter([batch])))
+    assert [i for part in parts for i in part["image_id"].to_pylist()] == list(range(1, len(pixels)))
+    assert [bytes(values) for part in parts for values in part["pixels"].to_pylist()] == pixels[1:]
+    assert all(len(part) == 1 or len(part["pixels"].flatten()) <= images.VALUES_AT_ONCE for part in parts)
