@@ -1,6 +1,7 @@
 import numpy as np
 
 from tessera.operators import networks as nn
+from tessera.operators.data_parallel import column_matrix, fit_mini_batches
 
 
 def _numeric_grad(p, layers, x, y, key, idx, eps=1e-5):
@@ -68,3 +69,20 @@ def test_partitions_do_not_change_the_network(spark):
         for key, value in one.params.items():
             assert np.allclose(value, four.params[key]), key
         assert sorted(one.predict(df).collect()) == sorted(four.predict(df).collect())
+
+
+def test_shares_keep_whole_mini_batches(spark):
+    rows = [(i % 290, [float(i)]) for i in range(300)]
+    df = spark.createDataFrame(rows, "id bigint, x array<double>")
+
+    def step(params, arrays, _seed):
+        params["sizes"] = np.append(params["sizes"], len(np.unique(arrays["id"])))
+        params["seen"] = np.append(params["seen"], np.sort(arrays["x"]))
+
+    prepare = lambda table: {"x": column_matrix(table, "x")[:, 0].copy(), "id": table.column("id").to_numpy().copy()}
+    one, five = (fit_mini_batches(df, "id", {"sizes": np.empty(0), "seen": np.empty(0)}, prepare, step, 1, 2, 64, partitions=n)
+                 for n in (1, 5))
+    assert one["sizes"].tolist() == five["sizes"].tolist() == 2 * [64, 64, 64, 64, 34]
+    assert one["seen"].tolist() == five["seen"].tolist()
+    assert sorted(one["seen"][:300]) == sorted(one["seen"][300:]) == list(range(300))
+    assert one["seen"][:300].tolist() != one["seen"][300:].tolist()
