@@ -148,3 +148,22 @@ def test_images_are_decoded_a_few_at_a_time():
     assert [i for part in parts for i in part["image_id"].to_pylist()] == list(range(1, len(pixels)))
     assert [bytes(values) for part in parts for values in part["pixels"].to_pylist()] == pixels[1:]
     assert all(len(part) == 1 or len(part["pixels"].flatten()) <= images.VALUES_AT_ONCE for part in parts)
+
+
+@pytest.fixture(scope="module")
+def colour_batch(spark):
+    """More images than are decoded at once, in one partition."""
+    pixels = np.random.default_rng(5).integers(0, 256, (images.VALUES_AT_ONCE // 3072 + 30, 3072), np.uint8)
+    rows = [(i, "colour", "train", 0, 32, 32, 3, bytearray(row.tobytes())) for i, row in enumerate(pixels)]
+    schema = "image_id long, dataset string, split string, label int, height int, width int, channels int, pixels binary"
+    valid = images.valid_images(spark.createDataFrame(rows, schema).coalesce(1))
+    return pixels, valid
+
+
+def test_large_batches_are_normalized(colour_batch, capsys):
+    pixels, valid = colour_batch
+    images.channel_normalize(valid).explain()
+    assert "ArrowEvalPython" not in capsys.readouterr().out  # which would decode a whole batch at once
+    got = {r.image_id: r.features for r in images.channel_normalize(valid).select("image_id", "features").collect()}
+    want = (pixels.reshape(-1, 1024, 3).swapaxes(1, 2).reshape(len(pixels), -1) / 255.0 - 0.5) / 0.5
+    assert np.allclose([got[i] for i in range(len(pixels))], want)
