@@ -167,3 +167,11 @@ def test_large_batches_are_normalized(colour_batch, capsys):
     got = {r.image_id: r.features for r in images.channel_normalize(valid).select("image_id", "features").collect()}
     want = (pixels.reshape(-1, 1024, 3).swapaxes(1, 2).reshape(len(pixels), -1) / 255.0 - 0.5) / 0.5
     assert np.allclose([got[i] for i in range(len(pixels))], want)
+
+
+def test_kernel_width_of_large_batches(colour_batch, capsys):
+    pixels, valid = colour_batch
+    widths = images.gamma_scale(valid)
+    widths.explain()
+    assert "ArrowEvalPython" not in capsys.readouterr().out
+    assert np.isclose(widths.first().gamma, 1 / (3072 * pixels.astype(float).var()))
