@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import bayes
 from tessera.plans import spam_jobs
 
 
@@ -21,3 +22,15 @@ def test_files_of_a_corpus_stay_where_they_were_read(spark, no_small_tables, tmp
     docs = spam_jobs.Corpus(spark, str(tmp_path)).docs
     sizes = [r["count"] for r in docs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 40 and max(sizes) < 40
+
+
+def predictions(spark, fit, predict):
+    meta = spark.createDataFrame([(1, "a", "train", 0), (2, "a", "train", 1)], "email_id long, corpus string, split string, label int")
+    vocab = spark.createDataFrame([("a", 1, "word")], "corpus string, term_id int, term string")
+    counts = spark.createDataFrame([("a", 1, 1, 2)], "corpus string, email_id long, term_id int, n int")
+    return predict(meta.select("email_id", "corpus"), counts, fit(meta, vocab, counts), bayes.class_priors(meta))
+
+
+def test_bernoulli_scores_join_corpora_without_a_shuffle(spark, no_small_tables, capsys):
+    predictions(spark, bayes.bernoulli_fit, bayes.bernoulli_predict).explain()
+    assert capsys.readouterr().out.count("BroadcastHashJoin [corpus") == 2
