@@ -34,3 +34,8 @@ def predictions(spark, fit, predict):
 def test_bernoulli_scores_join_corpora_without_a_shuffle(spark, no_small_tables, capsys):
     predictions(spark, bayes.bernoulli_fit, bayes.bernoulli_predict).explain()
     assert capsys.readouterr().out.count("BroadcastHashJoin [corpus") == 2
+
+
+def test_multinomial_scores_join_corpora_without_a_shuffle(spark, no_small_tables, capsys):
+    predictions(spark, bayes.multinomial_fit, bayes.multinomial_predict).explain()
+    assert capsys.readouterr().out.count("BroadcastHashJoin [corpus") == 1
