@@ -2,6 +2,7 @@ import numpy as np
 
 from tessera.operators import networks as nn
 from tessera.operators.data_parallel import column_matrix, fit_mini_batches
+from tessera.plans import network_jobs
 
 
 def _numeric_grad(p, layers, x, y, key, idx, eps=1e-5):
@@ -99,3 +100,17 @@ def test_arrays_that_steps_add_stay_in_the_tasks(spark):
     for shares in (1, 3):
         found = fit_mini_batches(df, "id", lambda: {"total": np.zeros(1)}, prepare, step, 1, 2, 16, partitions=shares)
         assert found.keys() == {"total"} and found["total"].tolist() == 300_000 * [200.0]
+
+
+def test_searches_scan_prepared_images(spark, data_root):
+    for dataset in (network_jobs.GREY, network_jobs.COLOUR):
+        for images in network_jobs.image_sets(spark, f"{data_root}/sf0.01", dataset):
+            assert images.inputFiles() and not any("images.parquet" in file for file in images.inputFiles())
+
+
+def test_predictions_keep_columns(spark):
+    df = spark.createDataFrame([(i, [float(i), 1.0], i % 2) for i in range(9)], "image_id bigint, features array<double>, label int")
+    net = nn.Network.fit(df, nn.mlp_layers([4], classes=2), (1, 1, 2), epochs=1)
+    plain = {r.image_id: r.prediction for r in net.predict(df).collect()}
+    kept = net.predict(df, keep=["label"]).collect()
+    assert {r.image_id: (r.label, r.prediction) for r in kept} == {i: (i % 2, plain[i]) for i in range(9)}
